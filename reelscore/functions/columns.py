@@ -69,7 +69,7 @@ def split_hash(user_id: str | Column, movie_id: str | Column, ts: str | Column,
 def plain_long(text: str | Column) -> Column:
     """A plain decimal digit string read as a signed 64-bit integer, else null."""
     t = col_of(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def rating_text(rating: str | Column = "rating") -> Column:

@@ -37,8 +37,11 @@ def build_session(master: str = "local[*]", app: str = "reelscore", conf: dict |
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-internal tables.
 
-    Taken from ``spark.checkpoint.dir``; a SparkContext started without it but
-    given one later through ``setCheckpointDir`` is honoured too.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder set later with
+    ``setCheckpointDir``).  Only when neither is set does the library name one
+    itself: a folder under the session's table warehouse, the other location
+    a deployment points at shared storage, which then also becomes the
+    checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,10 +49,10 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage so that "
-        "materialized intermediate results survive executor loss"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    fallback = f"{warehouse}/_reelscore_work"
+    spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
