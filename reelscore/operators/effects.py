@@ -18,7 +18,8 @@ join + aggregate for users, and one join + aggregate keyed by (year, drama).
 The last table is tiny, and both the year and the Drama offsets follow from
 it exactly: the Drama residual sum of a flag is the sum over its years of
 (S[y,d] - n[y,d] * b_y[y]).  Each table is materialized in the shared work
-folder, so later stages never re-run the joins behind it.
+folder (the per-movie sums, the user offsets and the (year, drama) sums), so
+later stages never re-run the joins behind them.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ class EffectsFit:
         year = self.year.select(F.col("year").alias("_y"), F.col("b").alias("b_y"))
         out = (df.join(self.movie.select("movie_id", F.col("b").alias("b_i")), "movie_id", "left")
                .join(self.user.select("user_id", F.col("b").alias("b_u")), "user_id", "left")
-               .join(F.broadcast(year), df["year"].eqNullSafe(year["_y"]), "left").drop("_y")
+               .join(year, df["year"].eqNullSafe(year["_y"]), "left").drop("_y")
                .join(F.broadcast(self.drama.select("drama", F.col("b").alias("b_d"))), "drama", "left"))
         return out
 
@@ -135,14 +136,13 @@ def fit_effects(train: DataFrame, lams: tuple[float, ...] = LAMBDA_GRID, name: s
     sums = [f"s{k}" for k in range(len(lams))]
     year = (year_drama.groupBy("year").agg(F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in sums])
             .select("year", "n", _shrunk([F.col(s) for s in sums], F.col("n"), lams).alias("b")))
-    year = materialize(year, f"{name}-year")
 
     yb = year.select(F.col("year").alias("_y"), F.col("b").alias("b_y"))
-    drama_sums = (year_drama.join(F.broadcast(yb), year_drama["year"].eqNullSafe(yb["_y"]), "left")
+    drama_sums = (year_drama.join(yb, year_drama["year"].eqNullSafe(yb["_y"]), "left")
                   .groupBy("drama").agg(F.sum("n").alias("n"),
                                         *[F.sum(F.col(s) - F.col("n") * F.col("b_y")[k]).alias(s)
                                           for k, s in enumerate(sums)]))
-    drama = materialize(drama_sums.select("drama", "n", _shrunk([F.col(s) for s in sums], F.col("n"), lams).alias("b")),
-                        f"{name}-drama")
-    return EffectsFit(mu=mu, n=n_all, lams=tuple(lams), movie=materialize(movie, f"{name}-movie"),
-                      user=user, year=year, drama=drama)
+    drama = drama_sums.select("drama", "n", _shrunk([F.col(s) for s in sums], F.col("n"), lams).alias("b"))
+    # movie, year and drama are one projection or a tiny aggregate away from a
+    # materialized table, so they are left lazy.
+    return EffectsFit(mu=mu, n=n_all, lams=tuple(lams), movie=movie, user=user, year=year, drama=drama)

@@ -10,12 +10,18 @@ draw is reproducible and independent of partitioning.
 Choosing "the first q rows of each stratum" exactly, without a per-stratum
 ``row_number`` (which would push a quarter of the table through one task):
 
-1. count rows per (stratum, hash prefix) -- a tiny table, combined map-side;
+1. one pass counts rows per (rating value, hash prefix) -- a small table,
+   combined map-side; the exact quantile breaks and the stratum sizes follow
+   from its per-value totals (valid ratings hold at most ten values);
 2. running totals over that table locate, per stratum, the one prefix bucket
    that straddles the quota; buckets before it are wholly candidates and
    buckets after it are not;
-3. only the rows of those boundary buckets are ranked exactly, with a
-   range-partitioned sort that spreads even a large group of repeated rows.
+3. only the rows of those boundary buckets are ranked exactly: by a window
+   when the counts prove them small, else by a range-partitioned sort that
+   spreads even a large group of repeated rows over many tasks.
+
+The prefix length grows with the row count, so buckets hold about 65k rows
+and the count table stays bounded (at most 2^20 buckets per rating value).
 
 Candidates whose user or movie never occurs among the non-candidates return
 to train; membership is judged against the non-candidates before anything is
@@ -31,10 +37,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import HOLDOUT_SEED, split_hash
-from reelscore.operators.materialize import exact_rank
+from reelscore.operators.materialize import exact_rank, materialize
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-PREFIX_CHARS = 4  # 65,536 hash buckets per stratum; the boundary bucket holds ~1/65,536 of a stratum
+MIN_PREFIX, MAX_PREFIX = 2, 5  # hash-prefix length bounds: 256 .. 1,048,576 buckets per rating value
+ROWS_PER_BUCKET = 1 << 16      # aim: about this many rows per bucket, so boundary buckets stay small
+WINDOW_RANK_LIMIT = 1 << 20    # boundary rows ranked by a per-stratum window up to this size
 
 
 @dataclass(frozen=True)
@@ -52,63 +60,126 @@ class Strata:
     def stratum_of(self, rating: Column) -> Column:
         return reduce(lambda acc, b: acc + (rating > F.lit(b)).cast("int"), self.interior, F.lit(0))
 
+    def stratum_of_value(self, value: float) -> int:
+        return sum(1 for b in self.interior if value > b)
+
 
 def candidate_quota(n: int, fraction_tenths: int = 1) -> int:
     """ceil(n * k / 10) in integers, free of floating-point error."""
     return (n * fraction_tenths + 9) // 10
 
 
-def rating_strata(df: DataFrame, rating: str = "rating") -> Strata:
-    """Compute the breaks with Spark's exact ``percentile`` and count rows per stratum."""
-    probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
-    row = df.agg(F.percentile(F.col(rating), probs).alias("q")).first()
-    if row is None or row["q"] is None:
+def interpolated_quantiles(value_counts: list[tuple[float, int]], probs=QUANTILE_PROBS) -> list[float]:
+    """Exact quantiles, linear interpolation at 0-based position p*(n-1), from sorted (value, count) pairs."""
+    pairs = sorted(value_counts)
+    n = sum(c for _, c in pairs)
+    out = []
+    for p in probs:
+        pos = p * (n - 1)
+        lo_i, frac = int(pos // 1), pos - int(pos // 1)
+
+        def at(i: int) -> float:
+            seen = 0
+            for v, c in pairs:
+                seen += c
+                if i < seen:
+                    return v
+            return pairs[-1][0]
+
+        lo = at(lo_i)
+        out.append(lo if frac == 0 else lo + frac * (at(lo_i + 1) - lo))
+    return out
+
+
+def prefix_chars(n_rows: int) -> int:
+    """Hash-prefix length giving about ``ROWS_PER_BUCKET`` rows per bucket, within the bounds."""
+    length, buckets = MIN_PREFIX, 16 ** MIN_PREFIX
+    while length < MAX_PREFIX and n_rows / buckets > ROWS_PER_BUCKET:
+        length, buckets = length + 1, buckets * 16
+    return length
+
+
+def bucket_counts(df: DataFrame, hash_col: str, rating: str, length: int) -> DataFrame:
+    """One pass over the rows: counts per (rating value, hash prefix), combined map-side."""
+    return df.groupBy(F.col(rating).alias("rating"), F.substring(F.col(hash_col), 1, length).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def strata_from_counts(counts: DataFrame, max_values: int = 100_000) -> Strata:
+    """Breaks, strata sizes and quotas from the per-(rating, bucket) counts.
+
+    The per-value totals are collected after a size check (valid ratings
+    hold at most ten values); a target with more distinct values than
+    ``max_values`` is refused rather than pulled to the driver.
+    """
+    values = counts.groupBy("rating").agg(F.sum("n").alias("n"))
+    rows = values.limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError("too many distinct target values for per-value strata counts")
+    pairs = [(float(r["rating"]), int(r["n"])) for r in rows if r["rating"] is not None]
+    if not pairs:
         return Strata(breaks=(), sizes={}, quotas={})
-    breaks = tuple(sorted(set(float(v) for v in row["q"])))
+    breaks = tuple(sorted(set(interpolated_quantiles(pairs))))
     probe = Strata(breaks=breaks, sizes={}, quotas={})
-    # At most four strata: the count per stratum is a bounded, tiny result.
-    sizes = {r["s"]: r["n"] for r in df.groupBy(probe.stratum_of(F.col(rating)).alias("s"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes: dict[int, int] = {}
+    for v, c in pairs:
+        s = probe.stratum_of_value(v)
+        sizes[s] = sizes.get(s, 0) + c
     return Strata(breaks=breaks, sizes=sizes, quotas={s: candidate_quota(n) for s, n in sizes.items()})
 
 
-def mark_candidates(df: DataFrame, strata: Strata, hash_col: str, rating: str = "rating") -> DataFrame:
+def rating_strata(df: DataFrame, rating: str = "rating") -> Strata:
+    """Breaks and per-stratum sizes of a rating column (exact)."""
+    counts = df.groupBy(F.col(rating).alias("rating")).agg(F.count(F.lit(1)).alias("n"))
+    return strata_from_counts(counts)
+
+
+def mark_candidates(df: DataFrame, hash_col: str, rating: str = "rating") -> tuple[DataFrame, Strata]:
     """Add ``stratum`` and ``candidate``: the first quota rows of each stratum by (hash, rating)."""
-    bucket = F.substring(F.col(hash_col), 1, PREFIX_CHARS)
-    keyed = df.withColumn("stratum", strata.stratum_of(F.col(rating))).withColumn("_bucket", bucket)
-    counts = keyed.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    quota_df = df.sparkSession.createDataFrame(
-        [(int(s), int(q)) for s, q in strata.quotas.items()] or [(0, 0)], "stratum int, quota long")
+    spark = df.sparkSession
+    length = prefix_chars(df.count())
+    counts = materialize(bucket_counts(df, hash_col, rating, length), "split-bucket-counts")
+    strata = strata_from_counts(counts)
+    if not strata.sizes:
+        return df.withColumn("stratum", F.lit(0)).withColumn("candidate", F.lit(False)), strata
+
+    per_bucket = (counts.filter(F.col("rating").isNotNull())
+                  .withColumn("stratum", strata.stratum_of(F.col("rating")))
+                  .groupBy("stratum", "bucket").agg(F.sum("n").alias("n")))
+    running = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    quota_df = spark.createDataFrame([(int(s), int(q)) for s, q in strata.quotas.items()], "stratum int, quota long")
     # One straddling bucket per stratum, so at most four rows reach the driver.
-    boundary = (counts.withColumn("after", F.sum("n").over(running))
+    boundary = (per_bucket.withColumn("after", F.sum("n").over(running))
                 .withColumn("before", F.col("after") - F.col("n"))
                 .join(F.broadcast(quota_df), "stratum")
                 .filter((F.col("before") < F.col("quota")) & (F.col("after") >= F.col("quota")))
-                .select("stratum", "_bucket", "before", "quota").collect())
-    if not boundary:
-        return keyed.withColumn("candidate", F.lit(False)).drop("_bucket")
+                .select("stratum", "bucket", "before", "quota", "n").collect())
 
     def any_of(conds: list[Column]) -> Column:
         return reduce(lambda a, b: a | b, conds, F.lit(False))
 
-    before_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") < b["_bucket"]) for b in boundary])
-    in_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") == b["_bucket"]) for b in boundary])
+    keyed = (df.withColumn("stratum", strata.stratum_of(F.col(rating)))
+             .withColumn("_bucket", F.substring(F.col(hash_col), 1, length)))
+    before_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") < b["bucket"]) for b in boundary])
+    in_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") == b["bucket"]) for b in boundary])
     settled = keyed.filter(~in_boundary).withColumn("candidate", before_boundary)
 
+    need = {b["stratum"]: b["quota"] - b["before"] for b in boundary}
     edge = keyed.filter(in_boundary)
-    ranked = exact_rank(edge, [F.col("stratum"), F.col(hash_col), F.col(rating)], rank_col="_rank",
-                        name="split-boundary")
-    # Ranks run over all boundary rows; subtract the boundary rows of lower strata.
-    edge_sizes = {r["stratum"]: r["n"] for r in ranked.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
-    take = []
-    lower = 0
-    for s in sorted(edge_sizes):
-        need = next(b["quota"] - b["before"] for b in boundary if b["stratum"] == s)
-        take.append((F.col("stratum") == s) & (F.col("_rank") <= F.lit(lower + need)))
-        lower += edge_sizes[s]
+    order = [F.col(hash_col), F.col(rating)]
+    if max(b["n"] for b in boundary) <= WINDOW_RANK_LIMIT:
+        # Each stratum's boundary bucket is known to be small: rank it with a window.
+        ranked = edge.withColumn("_rank", F.row_number().over(Window.partitionBy("stratum").orderBy(*order)))
+        take = [(F.col("stratum") == s) & (F.col("_rank") <= F.lit(k)) for s, k in need.items()]
+    else:
+        # A huge boundary bucket (e.g. a burst of repeated rows): a range-partitioned global rank.
+        ranked = exact_rank(edge, [F.col("stratum"), *order], rank_col="_rank", name="split-boundary")
+        lower, take = 0, []
+        for b in sorted(boundary, key=lambda r: r["stratum"]):
+            take.append((F.col("stratum") == b["stratum"]) & (F.col("_rank") <= F.lit(lower + need[b["stratum"]])))
+            lower += b["n"]
     decided = ranked.withColumn("candidate", any_of(take)).drop("_rank")
-    return settled.unionByName(decided).drop("_bucket")
+    return settled.unionByName(decided).drop("_bucket"), strata
 
 
 def return_unseen(marked: DataFrame, user: str = "user_id", movie: str = "movie_id") -> DataFrame:
@@ -141,6 +212,5 @@ def stratified_holdout(df: DataFrame, seed: str = HOLDOUT_SEED) -> tuple[DataFra
     splits).
     """
     hashed = df.withColumn("_h", split_hash("user_id", "movie_id", "ts", seed=seed))
-    strata = rating_strata(hashed)
-    marked = mark_candidates(hashed, strata, "_h")
+    marked, strata = mark_candidates(hashed, "_h")
     return return_unseen(marked).drop("_h"), strata

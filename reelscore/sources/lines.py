@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import plain_long
 
-# A rating line after cleaning: four fields, ids and ts plain digits, rating digits[.digits].
-RATING_LINE = r"\A([0-9]+)::([0-9]+)::([0-9]+(?:\.[0-9]+)?)::([0-9]+)\z"
+# A whole rating line: an optional leading byte-order mark, outer spaces and tabs, four
+# '::' fields (ids and ts plain digits, rating digits[.digits]) and an optional final CR.
+# Matching it equals cleaning the line (drop one BOM, one trailing CR, then outer blanks)
+# and then requiring exactly that four-field shape.
+RATING_LINE = "\\A\ufeff?[ \t]*[0-9]+::[0-9]+::[0-9]+(?:\\.[0-9]+)?::[0-9]+[ \t]*\r?\\z"
+# What cleaning strips from a line that matches RATING_LINE.
+RATING_LINE_EDGES = "\\A\ufeff?[ \t]*|[ \t]*\r?\\z"
 
 
 def clean_rating_line(line: Column) -> Column:
@@ -30,21 +35,21 @@ def parse_rating_lines(lines: DataFrame, keys: tuple[str, ...] = ("file", "line_
     A line parses when, cleaned, it is exactly four '::' fields; fields 1, 2
     and 4 are digit strings fitting a signed 64-bit integer and field 3 is
     digits with an optional decimal part.  The rating's range is not checked.
+    One pattern test decides the shape; only matching lines are split and
+    cast, and the reason of a rejected line is worked out on rejects only.
     """
-    cleaned = F.col("_clean")
-    fields = [F.regexp_extract(cleaned, RATING_LINE, i) for i in range(1, 5)]
-    staged = (lines.withColumn("_clean", clean_rating_line(F.col("line")))
-              .withColumn("_shape", cleaned.rlike(RATING_LINE))
-              .withColumn("user_id", F.when(F.col("_shape"), plain_long(fields[0])))
-              .withColumn("movie_id", F.when(F.col("_shape"), plain_long(fields[1])))
-              .withColumn("rating", F.when(F.col("_shape"), fields[2].try_cast("double")))
-              .withColumn("ts", F.when(F.col("_shape"), plain_long(fields[3]))))
-    ok = (F.col("_shape") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-          & F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    parsed = staged.filter(ok).select(*keys, "user_id", "movie_id", "rating", "ts")
-    reason = (F.when(F.col("_clean") == "", "blank")
-              .when(F.size(F.split(F.col("_clean"), "::", -1)) != 4, "field count")
-              .when(~F.col("_shape"), "bad field")
+    shaped = F.col("line").rlike(RATING_LINE)
+    fields = F.split(F.regexp_replace(F.col("line"), RATING_LINE_EDGES, ""), "::", 4)
+    staged = lines.withColumn("_f", F.when(shaped, fields)).withColumn("_v", F.struct(
+        F.col("_f")[0].try_cast("bigint").alias("user_id"), F.col("_f")[1].try_cast("bigint").alias("movie_id"),
+        F.col("_f")[2].try_cast("double").alias("rating"), F.col("_f")[3].try_cast("bigint").alias("ts")))
+    ok = (F.col("_f").isNotNull() & F.col("_v.user_id").isNotNull() & F.col("_v.movie_id").isNotNull()
+          & F.col("_v.ts").isNotNull())
+    parsed = staged.filter(ok).select(*keys, "_v.user_id", "_v.movie_id", "_v.rating", "_v.ts")
+    cleaned = clean_rating_line(F.col("line"))
+    reason = (F.when(cleaned == "", "blank")
+              .when(F.size(F.split(cleaned, "::", -1)) != 4, "field count")
+              .when(F.col("_f").isNull(), "bad field")
               .otherwise("number out of range"))
     rejected = staged.filter(~ok).select(*keys, "line", reason.alias("reason"))
     return parsed, rejected
