@@ -204,13 +204,18 @@ def return_unseen(marked: DataFrame, user: str = "user_id", movie: str = "movie_
     return rest.unionByName(cands)
 
 
-def stratified_holdout(df: DataFrame, seed: str = HOLDOUT_SEED) -> tuple[DataFrame, Strata]:
-    """Mark every row with stratum, candidate, user_seen, movie_seen and split.
+def hash_rows(df: DataFrame, seed: str = HOLDOUT_SEED, hash_col: str = "_h") -> DataFrame:
+    """Add the split hash of each row ('seed|user_id|movie_id|ts')."""
+    return df.withColumn(hash_col, split_hash("user_id", "movie_id", "ts", seed=seed))
 
-    ``df`` needs user_id, movie_id, rating and ts.  ``seed`` starts the hash
-    text, so another seed draws an independent split (used for inner tuning
-    splits).
+
+def stratified_holdout(hashed: DataFrame, hash_col: str = "_h") -> tuple[DataFrame, Strata]:
+    """Mark every row with stratum, candidate, user_seen, movie_seen and split (lazily).
+
+    ``hashed`` needs user_id, movie_id, rating and the split hash column
+    (see ``hash_rows``; another seed draws an independent split, as used for
+    inner tuning splits).  It should be a materialized table: it is read once
+    to count and again to mark.
     """
-    hashed = df.withColumn("_h", split_hash("user_id", "movie_id", "ts", seed=seed))
-    marked, strata = mark_candidates(hashed, "_h")
-    return return_unseen(marked).drop("_h"), strata
+    marked, strata = mark_candidates(hashed, hash_col)
+    return return_unseen(marked.drop(hash_col)), strata

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import HOLDOUT_SEED
 from reelscore.operators.cleaning import RATING_COLUMNS, clean_catalogue, enrich_ratings, validate_ratings
 from reelscore.operators.materialize import materialize
-from reelscore.operators.splitting import Strata, stratified_holdout
+from reelscore.operators.splitting import Strata, hash_rows, mark_candidates, return_unseen
 from reelscore.sources.tables import MOVIES, RATINGS, read_table
 
 ENRICHED_COLUMNS = [*RATING_COLUMNS, "title", "genres"]
@@ -71,10 +71,21 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -> Holdout:
-    """Split any enriched rating frame; the input is materialized first because the split reads it several times."""
-    base = materialize(df.select(*ENRICHED_COLUMNS), f"{name}-input")
-    rows, strata = stratified_holdout(base, seed=seed)
-    return Holdout(rows=materialize(rows, name), strata=strata)
+    """Split any enriched rating frame.
+
+    The input is written once with its split hash, because the split reads
+    it twice (count, then mark); the marked rows are cached only until the
+    final table is written.
+    """
+    base = materialize(hash_rows(df.select(*ENRICHED_COLUMNS), seed=seed), f"{name}-input")
+    marked, strata = mark_candidates(base, "_h")
+    marked = marked.drop("_h").persist()
+    marked.count()  # fill the cache once; the return step then reads it four times
+    try:
+        written = materialize(return_unseen(marked), name)
+    finally:
+        marked.unpersist()
+    return Holdout(rows=written, strata=strata)
 
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:

@@ -14,8 +14,10 @@ QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 # percentile_approx's rank error is at most n / accuracy; 10,000 keeps it ten times
 # inside the 0.001 * n a break may be off by.
 BREAKS_ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation; 2% is four deviations away.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation.  Spark turns 0.01 into 2^14
+# registers, a standard error of about 0.8%, so 2% is about 2.5 errors away
+# (roughly 99% of runs); small counts are in the exact linear-counting range.
+DISTINCT_RSD = 0.01
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
