@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import round_to_grid
 from reelscore.operators.effects import LAMBDA_GRID, EffectsFit, fit_effects, with_model_keys
-from reelscore.operators.evaluation import LinearFit, fit_least_squares, rmse_expr
+from reelscore.operators.evaluation import LinearFit, fit_nested_least_squares, rmse_expr
 from reelscore.operators.materialize import materialize
 from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, Holdout, holdout, remember
 
@@ -73,8 +73,7 @@ def evaluate_holdout(split: Holdout, lams: tuple[float, ...] = LAMBDA_GRID, name
     """Fit every model on ``split.train`` and score ``split.validation`` in one pass."""
     train = split.train
     fit = fit_effects(train, lams, name=f"{name}-effects")
-    lm_movie = fit_least_squares(train, "rating", ["movie_id"])
-    lm_movie_user = fit_least_squares(train, "rating", ["movie_id", "user_id"])
+    lm_movie, lm_movie_user = fit_nested_least_squares(train, "rating", [["movie_id"], ["movie_id", "user_id"]])
     scored = materialize(fit.attach(with_model_keys(split.validation)), f"{name}-scored")
     row = scored.agg(*[rmse_expr(F.col("rating"), fit.predictions(k)).alias(f"r{k}") for k in range(len(lams))]).first()
     sweep = tuple((lam, row[f"r{k}"]) for k, lam in enumerate(lams))
