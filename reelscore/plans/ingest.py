@@ -173,3 +173,62 @@ def merge_catalogue_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     merged = merge_catalogue(cleaning.clean_catalogue(read_table(spark, data_dir, MOVIES)), parsed)
     _write({"catalogue": merged}, out_dir)
     return merged
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+_VALID_SQL = ("SELECT user_id, movie_id, rating, ts FROM ratings "
+              "WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)")
+_CATALOGUE_SQL = """SELECT movie_id, title, genres FROM (
+    SELECT movie_id, title, genres,
+           row_number() OVER (PARTITION BY movie_id ORDER BY title, genres IS NULL, genres) AS rn
+    FROM movies) WHERE rn = 1"""
+# Rating lines: drop one BOM, one trailing CR, then outer blanks; then exactly four fields.
+_PARSED_RATING_LINES_SQL = """SELECT file, line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS movie_id,
+       TRY_CAST(f[3] AS DOUBLE) AS rating, TRY_CAST(f[4] AS BIGINT) AS ts
+FROM (SELECT file, line_no, c, string_split(c, '::') AS f FROM (
+        SELECT file, line_no, regexp_replace(regexp_replace(regexp_replace(line, '^﻿', ''), '\\r$', ''),
+                                             '^[ \\t]+|[ \\t]+$', '', 'g') AS c
+        FROM rating_lines))
+WHERE regexp_full_match(c, '[0-9]+::[0-9]+::[0-9]+(\\.[0-9]+)?::[0-9]+')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL"""
+# Catalogue lines: drop one trailing CR, split at the first two '::' only.
+_PARSED_MOVIE_LINES_SQL = """SELECT file, line_no, TRY_CAST(f1 AS BIGINT) AS movie_id, f2 AS title, f3 AS genres FROM (
+  SELECT file, line_no,
+         CASE WHEN p1 = 0 THEN body ELSE body[1:p1 - 1] END AS f1,
+         CASE WHEN p1 = 0 THEN '' WHEN p2 = 0 THEN rest ELSE rest[1:p2 - 1] END AS f2,
+         CASE WHEN p1 = 0 OR p2 = 0 THEN '' ELSE rest[p2 + 2:] END AS f3
+  FROM (SELECT *, CASE WHEN p1 = 0 THEN '' ELSE body[p1 + 2:] END AS rest,
+               CASE WHEN p1 = 0 THEN 0 ELSE strpos(body[p1 + 2:], '::') END AS p2
+        FROM (SELECT file, line_no, body, strpos(body, '::') AS p1
+              FROM (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS body FROM movie_lines))))
+WHERE regexp_full_match(f1, '[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL"""
+
+VALIDATE_RATINGS_SQL = _VALID_SQL
+CLEAN_CATALOGUE_SQL = _CATALOGUE_SQL
+ENRICH_RATINGS_SQL = f"""WITH valid AS ({_VALID_SQL}), catalogue AS ({_CATALOGUE_SQL})
+SELECT v.user_id, v.movie_id, v.rating, v.ts, c.title, c.genres FROM valid v LEFT JOIN catalogue c USING (movie_id)"""
+DEDUPE_RATINGS_SQL = f"SELECT DISTINCT user_id, movie_id, rating, ts FROM ({_VALID_SQL})"
+LATEST_RATINGS_SQL = f"""SELECT user_id, movie_id, rating, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) AS rn
+  FROM ({_VALID_SQL})) WHERE rn = 1"""
+PARSE_RATING_LINES_SQL = _PARSED_RATING_LINES_SQL
+PARSE_MOVIE_LINES_SQL = _PARSED_MOVIE_LINES_SQL
+EXPORT_RATING_LINES_SQL = f"""SELECT CAST(user_id AS VARCHAR) || '::' || CAST(movie_id AS VARCHAR) || '::'
+       || CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) ELSE printf('%.1f', rating) END
+       || '::' || CAST(ts AS VARCHAR) AS line
+FROM ({_VALID_SQL}) WHERE ts IS NOT NULL"""
+MERGE_RATING_BATCH_SQL = f"""WITH target AS ({LATEST_RATINGS_SQL}),
+batch AS (SELECT user_id, movie_id, rating, ts FROM ({_PARSED_RATING_LINES_SQL})
+          WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+both_sides AS (SELECT *, 0 AS side FROM target UNION ALL SELECT *, 1 AS side FROM batch)
+SELECT user_id, movie_id, rating, ts, CASE WHEN side = 1 THEN 'batch' ELSE 'table' END AS source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, side DESC, rating DESC) AS rn
+  FROM both_sides) WHERE rn = 1"""
+MERGE_CATALOGUE_BATCH_SQL = f"""WITH target AS ({_CATALOGUE_SQL}),
+batch AS (SELECT movie_id, title, genres FROM (
+            SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file DESC, line_no DESC) AS rn
+            FROM ({_PARSED_MOVIE_LINES_SQL})) WHERE rn = 1)
+SELECT movie_id, title, genres, 'batch' AS source FROM batch
+UNION ALL
+SELECT movie_id, title, genres, 'table' FROM target WHERE movie_id NOT IN (SELECT movie_id FROM batch)"""
