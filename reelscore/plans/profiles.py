@@ -176,3 +176,9 @@ KEY_COVERAGE_SQL = HOLDOUT_SPLIT_CTE + """
   SELECT 'after', 'movie', movie_id IN (SELECT movie_id FROM train) FROM (SELECT DISTINCT movie_id FROM validation)
 )
 SELECT stage, kind, in_train, count(*) AS keys FROM cov GROUP BY ALL"""
+RATING_ROW_RANGE_SQL = HOLDOUT_SPLIT_CTE + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, ts NULLS FIRST, rating NULLS FIRST,
+                                     title NULLS FIRST, genres NULLS FIRST) AS pos,
+         user_id, movie_id, rating, ts, title, genres FROM train)
+WHERE pos BETWEEN 2000001 AND 4000000"""

@@ -60,3 +60,22 @@ def effect_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     if out_dir:
         write_snapshot(tables, f"{out_dir.rstrip('/')}/effects")
     return tables
+
+
+def _score_new_ratings_sql() -> str:
+    from reelscore.plans.ingest import PARSE_RATING_LINES_SQL
+    from reelscore.plans.models import DRAMA_SQL, EFFECTS_SWEEP_CTE, YEAR_SQL
+    return EFFECTS_SWEEP_CTE + f""",
+parsed AS ({PARSE_RATING_LINES_SQL}),
+keyed AS (SELECT p.file, p.line_no, p.user_id, p.movie_id, p.rating, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama
+          FROM parsed p LEFT JOIN catalogue c ON p.movie_id = c.movie_id)
+SELECT k.file, k.line_no, k.user_id, k.movie_id, k.rating, mu + b_i + b_u + b_y + b_d AS prediction
+FROM keyed k CROSS JOIN mu CROSS JOIN best
+LEFT JOIN bi ON bi.lam = best.lam AND bi.movie_id = k.movie_id
+LEFT JOIN bu ON bu.lam = best.lam AND bu.user_id = k.user_id
+LEFT JOIN byr ON byr.lam = best.lam AND byr.year IS NOT DISTINCT FROM k.year
+LEFT JOIN bd ON bd.lam = best.lam AND bd.drama = k.drama"""
+
+
+# Reference SQL (DuckDB dialect): upload lines scored with the offsets at the best lambda.
+SCORE_NEW_RATINGS_SQL = _score_new_ratings_sql()
