@@ -34,7 +34,12 @@ LEADERBOARD = (
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A fitted suite and its validation rows with every prediction attached."""
+    """A fitted suite and its validation rows with every prediction attached.
+
+    ``scored`` holds user_id, movie_id, rating, ts, the nested unshrunk
+    predictions (p_movie, p_user, p_year) and ``pred``, the full model's
+    prediction for every lambda of the grid.
+    """
 
     fit: EffectsFit
     lm_movie: LinearFit
@@ -51,14 +56,14 @@ class Evaluation:
         return self.fit.lams[self.best_slot]
 
     def prediction_columns(self) -> dict:
-        slot = self.best_slot
-        cols = {"global": F.lit(self.fit.mu),
+        final = F.col("pred")[self.best_slot]
+        return {"global": F.lit(self.fit.mu),
                 "lm_movie": self.lm_movie.prediction(),
                 "lm_movie_user": self.lm_movie_user.prediction(),
-                **self.fit.prefix_predictions(0),
-                "regularized": self.fit.predictions(slot),
-                "rounded": round_to_grid(self.fit.predictions(slot), 2)}
-        return cols
+                "movie": F.col("p_movie"), "user": F.col("p_user"), "year": F.col("p_year"),
+                "drama": F.col("pred")[0],
+                "regularized": final,
+                "rounded": round_to_grid(final, 2)}
 
 
 def best_slot(sweep) -> int:
@@ -69,15 +74,30 @@ def best_slot(sweep) -> int:
     return min(scored)[2]
 
 
+def score_rows(fit: EffectsFit, rows: DataFrame) -> DataFrame:
+    """Rows with the nested predictions at slot 0 and the full prediction for every lambda."""
+    prefix = fit.prefix_predictions(0)
+    attached = fit.attach(with_model_keys(rows))
+    return attached.select(
+        "user_id", "movie_id", "rating", "ts",
+        prefix["movie"].alias("p_movie"), prefix["user"].alias("p_user"), prefix["year"].alias("p_year"),
+        F.array(*[fit.predictions(k) for k in range(len(fit.lams))]).alias("pred"))
+
+
+def sweep_rmse(scored: DataFrame, lams: tuple[float, ...]) -> tuple[tuple[float, float | None], ...]:
+    """(lambda, validation RMSE) for every slot of ``pred``, in one aggregation."""
+    row = scored.agg(*[rmse_expr(F.col("rating"), F.col("pred")[k]).alias(f"r{k}") for k in range(len(lams))]).first()
+    return tuple((lam, row[f"r{k}"]) for k, lam in enumerate(lams))
+
+
 def evaluate_holdout(split: Holdout, lams: tuple[float, ...] = LAMBDA_GRID, name: str = "models") -> Evaluation:
     """Fit every model on ``split.train`` and score ``split.validation`` in one pass."""
     train = split.train
     fit = fit_effects(train, lams, name=f"{name}-effects")
     lm_movie, lm_movie_user = fit_nested_least_squares(train, "rating", [["movie_id"], ["movie_id", "user_id"]])
-    scored = materialize(fit.attach(with_model_keys(split.validation)), f"{name}-scored")
-    row = scored.agg(*[rmse_expr(F.col("rating"), fit.predictions(k)).alias(f"r{k}") for k in range(len(lams))]).first()
-    sweep = tuple((lam, row[f"r{k}"]) for k, lam in enumerate(lams))
-    return Evaluation(fit=fit, lm_movie=lm_movie, lm_movie_user=lm_movie_user, scored=scored, sweep=sweep)
+    scored = materialize(score_rows(fit, split.validation), f"{name}-scored")
+    return Evaluation(fit=fit, lm_movie=lm_movie, lm_movie_user=lm_movie_user, scored=scored,
+                      sweep=sweep_rmse(scored, lams))
 
 
 def evaluation(spark: SparkSession, data_dir: str) -> Evaluation:
@@ -141,7 +161,7 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = evaluation(spark, data_dir)
     fit = ev.fit
     stacked = ", ".join(f"{lam!r}D, r{k}" for k, lam in enumerate(fit.lams))
-    wide = ev.scored.agg(*[rmse_expr(F.col("rating"), fit.predictions(k)).alias(f"r{k}") for k in range(len(fit.lams))])
+    wide = ev.scored.agg(*[rmse_expr(F.col("rating"), F.col("pred")[k]).alias(f"r{k}") for k in range(len(fit.lams))])
     return wide.selectExpr(f"stack({len(fit.lams)}, {stacked}) AS (lam, rmse)")
 
 
@@ -159,8 +179,7 @@ def regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation rating scored with the final shrunken model (null when an offset is missing)."""
     ev = evaluation(spark, data_dir)
-    return ev.scored.select("user_id", "movie_id", "rating", "ts",
-                            ev.fit.predictions(ev.best_slot).alias("prediction"))
+    return ev.scored.select("user_id", "movie_id", "rating", "ts", F.col("pred")[ev.best_slot].alias("prediction"))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

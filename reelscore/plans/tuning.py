@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import RATING_SCALE
 from reelscore.operators.cleaning import enrich_ratings
-from reelscore.operators.effects import fit_effects, with_model_keys
+from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
 from reelscore.operators.evaluation import rmse_expr
 from reelscore.operators.snapshots import write_snapshot
 from reelscore.plans.holdout import ENRICHED_COLUMNS, catalogue, holdout, remember, split_rows
-from reelscore.plans.models import evaluate_holdout, evaluation
+from reelscore.plans.models import best_slot, evaluation, score_rows, sweep_rmse
 from reelscore.sources.lines import parse_rating_lines
 from reelscore.sources.tables import RATING_LINES, read_table
 
@@ -33,9 +33,10 @@ def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         outer = holdout(spark, data_dir)
         inner = split_rows(outer.train, seed=INNER_SEED, name="inner-holdout")
-        inner_ev = evaluate_holdout(inner, name="inner-models")
-        lam = inner_ev.best_lambda
-        inner_rmse = dict(inner_ev.sweep)[lam]
+        inner_fit = fit_effects(inner.train, LAMBDA_GRID, name="inner-effects")
+        sweep = sweep_rmse(score_rows(inner_fit, inner.validation), LAMBDA_GRID)
+        lam = LAMBDA_GRID[best_slot(sweep)]
+        inner_rmse = dict(sweep)[lam]
         refit = fit_effects(outer.train, (lam,), name="inner-refit")
         scored = refit.attach(with_model_keys(outer.validation))
         return scored.agg(F.lit(lam).alias("lam"), F.lit(inner_rmse).cast("double").alias("inner_rmse"),
