@@ -22,10 +22,17 @@ from reelscore.session import scratch_path
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in its low 33 bits
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh Parquet table in the work folder and return the reread table."""
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a fresh Parquet table in the work folder and return the reread table.
+
+    ``partition_by`` names low-cardinality columns to lay the table out by, so
+    that later filters on them prune whole folders instead of scanning.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -82,7 +82,8 @@ def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -
     marked = marked.drop("_h").persist()
     marked.count()  # fill the cache once; the return step then reads it four times
     try:
-        written = materialize(return_unseen(marked), name)
+        # Laid out by split: train and validation readers each prune to their own folder.
+        written = materialize(return_unseen(marked), name, partition_by=["split"])
     finally:
         marked.unpersist()
     return Holdout(rows=written, strata=strata)

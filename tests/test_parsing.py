@@ -81,3 +81,20 @@ def test_export_parses_back(spark, data_root):
     back = parsed.select("user_id", "movie_id", "rating", "ts")
     assert back.exceptAll(valid).count() == 0 and valid.exceptAll(back).count() == 0
     assert set(r["line"] for r in export_lines(valid).limit(50).collect() if r["line"].split("::")[2].endswith(".0")) == set()
+
+
+def test_export_files_read_back(spark, data_root, tmp_work):
+    from reelscore.plans.holdout import valid_ratings
+    from reelscore.plans.ingest import export_rating_lines
+    from reelscore.operators.snapshots import read_current
+    from reelscore.sources.text_files import read_rating_text
+    import os
+    out = os.path.join(tmp_work, "export")
+    data_dir = f"{data_root}/sf0.001"
+    export_rating_lines(spark, data_dir, out_dir=out)
+    version = sorted(os.listdir(f"{out}/rating_lines"))[-1]
+    parsed, rejected = read_rating_text(spark, f"{out}/rating_lines/{version}")
+    valid = valid_ratings(spark, data_dir).filter(F.col("ts").isNotNull())
+    back = parsed.select("user_id", "movie_id", "rating", "ts")
+    assert rejected.count() == 0
+    assert back.exceptAll(valid).count() == 0 and valid.exceptAll(back).count() == 0

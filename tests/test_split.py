@@ -74,3 +74,20 @@ def test_repeated_rows_in_the_boundary_bucket(spark):
     marked, strata = mark_candidates(hash_rows(_rows(spark, data)), "_h")
     assert marked.filter("candidate").count() == candidate_quota(100)
     assert marked.count() == 100
+
+
+def test_row_range_matches_row_numbers(spark, data_root):
+    from conftest import duck, normalized
+    from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, train_rows
+    from reelscore.plans.profiles import row_range
+    data_dir = f"{data_root}/sf0.001"
+    got = normalized(tuple(r) for r in row_range(train_rows(spark, data_dir), 1001, 1250, name="rr").collect())
+    sql = HOLDOUT_SPLIT_CTE + """
+    SELECT * FROM (SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, ts NULLS FIRST,
+                          rating NULLS FIRST, title NULLS FIRST, genres NULLS FIRST) AS pos,
+                          user_id, movie_id, rating, ts, title, genres FROM train) WHERE pos BETWEEN 1001 AND 1250"""
+    expected = normalized(duck(data_dir).execute(sql).fetchall())
+    assert len(got) == 250
+    # identical rows may swap positions, so compare rows without pos and the positions separately
+    assert normalized(r[1:] for r in got) == normalized(r[1:] for r in expected)
+    assert sorted(r[0] for r in got) == list(range(1001, 1251))
