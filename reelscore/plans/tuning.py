@@ -80,3 +80,35 @@ LEFT JOIN bd ON bd.lam = best.lam AND bd.drama = k.drama"""
 
 # Reference SQL (DuckDB dialect): upload lines scored with the offsets at the best lambda.
 SCORE_NEW_RATINGS_SQL = _score_new_ratings_sql()
+
+
+def _effect_model_refresh_sql() -> str:
+    from reelscore.plans.ingest import PARSE_RATING_LINES_SQL
+    from reelscore.plans.models import DRAMA_SQL, EFFECTS_SWEEP_CTE, YEAR_SQL
+    return EFFECTS_SWEEP_CTE + f""",
+parsed AS ({PARSE_RATING_LINES_SQL}),
+new_rows AS (SELECT p.user_id, p.movie_id, p.rating, c.title, c.genres
+             FROM parsed p LEFT JOIN catalogue c ON p.movie_id = c.movie_id
+             WHERE p.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+rt AS (SELECT user_id, movie_id, rating, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama FROM (
+         SELECT user_id, movie_id, rating, title, genres FROM train UNION ALL SELECT * FROM new_rows)),
+rmu AS (SELECT avg(rating) AS mu, count(*) AS n FROM rt),
+rbi AS (SELECT movie_id, sum(rating - mu) / (count(*) + best.lam) AS b_i, count(*) AS n
+        FROM rt CROSS JOIN rmu CROSS JOIN best GROUP BY movie_id, mu, best.lam),
+rbu AS (SELECT rt.user_id, sum(rating - mu - b_i) / (count(*) + best.lam) AS b_u, count(*) AS n
+        FROM rt JOIN rbi ON rt.movie_id = rbi.movie_id CROSS JOIN rmu CROSS JOIN best GROUP BY rt.user_id, best.lam),
+rby AS (SELECT rt.year, sum(rating - mu - b_i - b_u) / (count(*) + best.lam) AS b_y, count(*) AS n
+        FROM rt JOIN rbi ON rt.movie_id = rbi.movie_id JOIN rbu ON rt.user_id = rbu.user_id
+        CROSS JOIN rmu CROSS JOIN best GROUP BY rt.year, best.lam),
+rbd AS (SELECT rt.drama, sum(rating - mu - b_i - b_u - b_y) / (count(*) + best.lam) AS b_d, count(*) AS n
+        FROM rt JOIN rbi ON rt.movie_id = rbi.movie_id JOIN rbu ON rt.user_id = rbu.user_id
+        JOIN rby ON rby.year IS NOT DISTINCT FROM rt.year CROSS JOIN rmu CROSS JOIN best GROUP BY rt.drama, best.lam)
+SELECT 'mean' AS stage, CAST(NULL AS VARCHAR) AS key, n, mu AS effect FROM rmu
+UNION ALL SELECT 'movie', CAST(movie_id AS VARCHAR), n, b_i FROM rbi
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, b_u FROM rbu
+UNION ALL SELECT 'year', year, n, b_y FROM rby
+UNION ALL SELECT 'drama', CAST(drama AS VARCHAR), n, b_d FROM rbd"""
+
+
+# Reference SQL (DuckDB dialect): the offsets refitted on train plus the valid uploaded ratings.
+EFFECT_MODEL_REFRESH_SQL = _effect_model_refresh_sql()
