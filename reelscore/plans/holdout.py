@@ -100,8 +100,50 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the split, over views named ``ratings``
 # and ``movies``.  It ranks with a plain per-stratum row_number, the simple
-# form the Spark job avoids at scale; tests compare the two.  The text is a
-# WITH prefix ending in the ``holdout`` relation, so reports can extend it.
+# form the Spark job avoids at scale; tests compare the two.
+
+
+def split_ctes(source: str, seed: str, prefix: str = "") -> str:
+    """CTEs splitting ``source`` (user_id, movie_id, rating, ts, title, genres) with hash seed ``seed``.
+
+    Defines ``{prefix}holdout`` (rows with stratum, candidate, user_seen,
+    movie_seen, split), ``{prefix}train`` and ``{prefix}validation``.
+    """
+    p = prefix
+    return f"""
+{p}breaks AS (
+  SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS b FROM {source}
+),
+{p}interior AS (
+  SELECT b FROM {p}breaks WHERE b > (SELECT min(b) FROM {p}breaks) AND b < (SELECT max(b) FROM {p}breaks)
+),
+{p}strat AS (
+  SELECT e.*, (SELECT count(*) FROM {p}interior i WHERE i.b < e.rating) AS stratum,
+         md5(concat_ws('|', '{seed}', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR), CAST(ts AS VARCHAR))) AS h
+  FROM {source} e
+),
+{p}marked AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h, rating)
+            <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS candidate
+  FROM {p}strat
+),
+{p}seen_users AS (SELECT DISTINCT user_id FROM {p}marked WHERE NOT candidate),
+{p}seen_movies AS (SELECT DISTINCT movie_id FROM {p}marked WHERE NOT candidate),
+{p}holdout AS (
+  SELECT m.user_id, m.movie_id, m.rating, m.ts, m.title, m.genres, m.stratum, m.candidate,
+         CASE WHEN m.candidate THEN su.user_id IS NOT NULL END AS user_seen,
+         CASE WHEN m.candidate THEN sm.movie_id IS NOT NULL END AS movie_seen,
+         CASE WHEN m.candidate AND su.user_id IS NOT NULL AND sm.movie_id IS NOT NULL
+              THEN 'validation' ELSE 'train' END AS split
+  FROM {p}marked m
+  LEFT JOIN {p}seen_users su ON m.user_id = su.user_id
+  LEFT JOIN {p}seen_movies sm ON m.movie_id = sm.movie_id
+),
+{p}train AS (SELECT user_id, movie_id, rating, ts, title, genres FROM {p}holdout WHERE split = 'train'),
+{p}validation AS (SELECT user_id, movie_id, rating, ts, title, genres FROM {p}holdout WHERE split = 'validation')
+"""
+
+
 HOLDOUT_SPLIT_CTE = """
 WITH valid AS (
   SELECT user_id, movie_id, rating, ts FROM ratings
@@ -116,38 +158,7 @@ catalogue AS (
 enriched AS (
   SELECT v.user_id, v.movie_id, v.rating, v.ts, c.title, c.genres
   FROM valid v LEFT JOIN catalogue c ON v.movie_id = c.movie_id
-),
-breaks AS (
-  SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS b FROM enriched
-),
-interior AS (
-  SELECT b FROM breaks WHERE b > (SELECT min(b) FROM breaks) AND b < (SELECT max(b) FROM breaks)
-),
-strat AS (
-  SELECT e.*, (SELECT count(*) FROM interior i WHERE i.b < e.rating) AS stratum,
-         md5(concat_ws('|', '1', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR), CAST(ts AS VARCHAR))) AS h
-  FROM enriched e
-),
-marked AS (
-  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h, rating)
-            <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS candidate
-  FROM strat
-),
-seen_users AS (SELECT DISTINCT user_id FROM marked WHERE NOT candidate),
-seen_movies AS (SELECT DISTINCT movie_id FROM marked WHERE NOT candidate),
-holdout AS (
-  SELECT m.user_id, m.movie_id, m.rating, m.ts, m.title, m.genres, m.stratum, m.candidate,
-         CASE WHEN m.candidate THEN su.user_id IS NOT NULL END AS user_seen,
-         CASE WHEN m.candidate THEN sm.movie_id IS NOT NULL END AS movie_seen,
-         CASE WHEN m.candidate AND su.user_id IS NOT NULL AND sm.movie_id IS NOT NULL
-              THEN 'validation' ELSE 'train' END AS split
-  FROM marked m
-  LEFT JOIN seen_users su ON m.user_id = su.user_id
-  LEFT JOIN seen_movies sm ON m.movie_id = sm.movie_id
-),
-train AS (SELECT user_id, movie_id, rating, ts, title, genres FROM holdout WHERE split = 'train'),
-validation AS (SELECT user_id, movie_id, rating, ts, title, genres FROM holdout WHERE split = 'validation')
-"""
+),""" + split_ctes("enriched", "1")
 
 HOLDOUT_SPLIT_SQL = HOLDOUT_SPLIT_CTE + """
 SELECT user_id, movie_id, rating, ts, title, genres, split FROM holdout

@@ -199,38 +199,51 @@ YEAR_SQL = ("CASE WHEN title IS NULL THEN NULL WHEN length(title) >= 5 THEN subs
             "ELSE substr(title, 1, greatest(length(title) - 1, 0)) END")
 DRAMA_SQL = "CAST(coalesce(list_contains(string_split(genres, '|'), 'Drama'), false) AS INTEGER)"
 
-EFFECTS_SWEEP_CTE = HOLDOUT_SPLIT_CTE + f""",
-lams AS (SELECT CAST(x AS DOUBLE) * 0.5 AS lam FROM range(0, 21) r(x)),
-t AS (SELECT user_id, movie_id, rating, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama FROM train),
-v AS (SELECT user_id, movie_id, rating, ts, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama FROM validation),
-mu AS (SELECT avg(rating) AS mu FROM t),
-bi AS (SELECT lam, movie_id, sum(rating - mu) / (count(*) + lam) AS b_i, count(*) AS n
-       FROM t, mu, lams GROUP BY lam, movie_id),
-bu AS (SELECT bi.lam, t.user_id, sum(rating - mu - b_i) / (count(*) + bi.lam) AS b_u, count(*) AS n
-       FROM t JOIN bi ON t.movie_id = bi.movie_id, mu GROUP BY bi.lam, t.user_id),
-byr AS (SELECT bi.lam, t.year, sum(rating - mu - b_i - b_u) / (count(*) + bi.lam) AS b_y, count(*) AS n
-        FROM t JOIN bi ON t.movie_id = bi.movie_id
-        JOIN bu ON bu.user_id = t.user_id AND bu.lam = bi.lam, mu GROUP BY bi.lam, t.year),
-bd AS (SELECT bi.lam, t.drama, sum(rating - mu - b_i - b_u - b_y) / (count(*) + bi.lam) AS b_d, count(*) AS n
-       FROM t JOIN bi ON t.movie_id = bi.movie_id
-       JOIN bu ON bu.user_id = t.user_id AND bu.lam = bi.lam
-       JOIN byr ON byr.year IS NOT DISTINCT FROM t.year AND byr.lam = bi.lam, mu GROUP BY bi.lam, t.drama),
-pred AS (
+
+
+def effects_ctes(train: str, validation: str, prefix: str = "") -> str:
+    """CTEs fitting the offset chain on ``train`` for every lambda of the grid and scoring ``validation``.
+
+    Defines ``{prefix}pred`` (validation rows with every model's prediction
+    per lambda), ``{prefix}sweep``, ``{prefix}best`` and ``{prefix}final_pred``.
+    """
+    p = prefix
+    return f"""
+{p}lams AS (SELECT CAST(x AS DOUBLE) * 0.5 AS lam FROM range(0, 21) r(x)),
+{p}t AS (SELECT user_id, movie_id, rating, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama FROM {train}),
+{p}v AS (SELECT user_id, movie_id, rating, ts, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama FROM {validation}),
+{p}mu AS (SELECT avg(rating) AS mu FROM {p}t),
+{p}bi AS (SELECT lam, movie_id, sum(rating - mu) / (count(*) + lam) AS b_i, count(*) AS n
+       FROM {p}t, {p}mu, {p}lams GROUP BY lam, movie_id),
+{p}bu AS (SELECT bi.lam, t.user_id, sum(rating - mu - b_i) / (count(*) + bi.lam) AS b_u, count(*) AS n
+       FROM {p}t t JOIN {p}bi bi ON t.movie_id = bi.movie_id, {p}mu GROUP BY bi.lam, t.user_id),
+{p}byr AS (SELECT bi.lam, t.year, sum(rating - mu - b_i - b_u) / (count(*) + bi.lam) AS b_y, count(*) AS n
+        FROM {p}t t JOIN {p}bi bi ON t.movie_id = bi.movie_id
+        JOIN {p}bu bu ON bu.user_id = t.user_id AND bu.lam = bi.lam, {p}mu GROUP BY bi.lam, t.year),
+{p}bd AS (SELECT bi.lam, t.drama, sum(rating - mu - b_i - b_u - b_y) / (count(*) + bi.lam) AS b_d, count(*) AS n
+       FROM {p}t t JOIN {p}bi bi ON t.movie_id = bi.movie_id
+       JOIN {p}bu bu ON bu.user_id = t.user_id AND bu.lam = bi.lam
+       JOIN {p}byr byr ON byr.year IS NOT DISTINCT FROM t.year AND byr.lam = bi.lam, {p}mu GROUP BY bi.lam, t.drama),
+{p}pred AS (
   SELECT v.*, lams.lam, mu,
          mu + b_i AS p_movie, mu + b_i + b_u AS p_user, mu + b_i + b_u + b_y AS p_year,
          mu + b_i + b_u + b_y + b_d AS prediction
-  FROM v CROSS JOIN lams CROSS JOIN mu
-  LEFT JOIN bi ON bi.lam = lams.lam AND bi.movie_id = v.movie_id
-  LEFT JOIN bu ON bu.lam = lams.lam AND bu.user_id = v.user_id
-  LEFT JOIN byr ON byr.lam = lams.lam AND byr.year IS NOT DISTINCT FROM v.year
-  LEFT JOIN bd ON bd.lam = lams.lam AND bd.drama = v.drama
+  FROM {p}v v CROSS JOIN {p}lams lams CROSS JOIN {p}mu
+  LEFT JOIN {p}bi bi ON bi.lam = lams.lam AND bi.movie_id = v.movie_id
+  LEFT JOIN {p}bu bu ON bu.lam = lams.lam AND bu.user_id = v.user_id
+  LEFT JOIN {p}byr byr ON byr.lam = lams.lam AND byr.year IS NOT DISTINCT FROM v.year
+  LEFT JOIN {p}bd bd ON bd.lam = lams.lam AND bd.drama = v.drama
 ),
-sweep AS (
+{p}sweep AS (
   SELECT lam, CASE WHEN count(prediction) = count(*) THEN sqrt(avg(power(rating - prediction, 2))) END AS rmse
-  FROM pred GROUP BY lam
+  FROM {p}pred GROUP BY lam
 ),
-best AS (SELECT lam, rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1),
-final_pred AS (SELECT pred.* FROM pred JOIN best ON pred.lam = best.lam),
+{p}best AS (SELECT lam, rmse FROM {p}sweep WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1),
+{p}final_pred AS (SELECT pred.* FROM {p}pred pred JOIN {p}best best ON pred.lam = best.lam)
+"""
+
+
+EFFECTS_SWEEP_CTE = HOLDOUT_SPLIT_CTE + "," + effects_ctes("train", "validation") + """,
 lm1 AS (SELECT regr_slope(rating, movie_id) AS b1, regr_intercept(rating, movie_id) AS b0 FROM train),
 mom AS (SELECT avg(rating) AS my, avg(movie_id) AS m1, avg(user_id) AS m2,
                var_pop(movie_id) AS v1, var_pop(user_id) AS v2, covar_pop(movie_id, user_id) AS c12,

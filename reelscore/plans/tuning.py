@@ -112,3 +112,16 @@ UNION ALL SELECT 'drama', CAST(drama AS VARCHAR), n, b_d FROM rbd"""
 
 # Reference SQL (DuckDB dialect): the offsets refitted on train plus the valid uploaded ratings.
 EFFECT_MODEL_REFRESH_SQL = _effect_model_refresh_sql()
+
+
+def _inner_split_tuning_sql() -> str:
+    from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, split_ctes
+    from reelscore.plans.models import effects_ctes
+    return (HOLDOUT_SPLIT_CTE + "," + split_ctes("train", INNER_SEED, "inner_") + ","
+            + effects_ctes("inner_train", "inner_validation", "i_") + "," + effects_ctes("train", "validation", "o_")
+            + """
+SELECT b.lam, b.rmse AS inner_rmse, s.rmse FROM i_best b JOIN o_sweep s ON s.lam = b.lam""")
+
+
+# Reference SQL (DuckDB dialect): lambda chosen on an inner split of train, error on the outer validation.
+INNER_SPLIT_TUNING_SQL = _inner_split_tuning_sql()
