@@ -35,23 +35,27 @@ def parse_rating_lines(lines: DataFrame, keys: tuple[str, ...] = ("file", "line_
     A line parses when, cleaned, it is exactly four '::' fields; fields 1, 2
     and 4 are digit strings fitting a signed 64-bit integer and field 3 is
     digits with an optional decimal part.  The rating's range is not checked.
-    One pattern test decides the shape; only matching lines are split and
-    cast, and the reason of a rejected line is worked out on rejects only.
+    One pattern test decides the shape, and only lines holding a digit run
+    of 19 or more characters need the casts to decide whether ids fit; the
+    reason of a rejected line is worked out on rejects only.
     """
-    shaped = F.col("line").rlike(RATING_LINE)
-    fields = F.split(F.regexp_replace(F.col("line"), RATING_LINE_EDGES, ""), "::", 4)
-    staged = lines.withColumn("_f", F.when(shaped, fields)).withColumn("_v", F.struct(
-        F.col("_f")[0].try_cast("bigint").alias("user_id"), F.col("_f")[1].try_cast("bigint").alias("movie_id"),
-        F.col("_f")[2].try_cast("double").alias("rating"), F.col("_f")[3].try_cast("bigint").alias("ts")))
-    ok = (F.col("_f").isNotNull() & F.col("_v.user_id").isNotNull() & F.col("_v.movie_id").isNotNull()
-          & F.col("_v.ts").isNotNull())
-    parsed = staged.filter(ok).select(*keys, "_v.user_id", "_v.movie_id", "_v.rating", "_v.ts")
-    cleaned = clean_rating_line(F.col("line"))
+    line = F.col("line")
+    shaped = line.rlike(RATING_LINE)
+    fields = F.split(F.regexp_replace(line, RATING_LINE_EDGES, ""), "::", 4)
+    user_id, movie_id = fields[0].try_cast("bigint"), fields[1].try_cast("bigint")
+    rating, ts = fields[2].try_cast("double"), fields[3].try_cast("bigint")
+    # Shorter digit runs always fit 64 bits; only lines with a long run pay for the casts in the test.
+    fits = F.when(~line.rlike("[0-9]{19}"), F.lit(True)).otherwise(
+        user_id.isNotNull() & movie_id.isNotNull() & ts.isNotNull())
+    ok = F.coalesce(shaped & fits, F.lit(False))
+    parsed = lines.filter(ok).select(*keys, user_id.alias("user_id"), movie_id.alias("movie_id"),
+                                     rating.alias("rating"), ts.alias("ts"))
+    cleaned = clean_rating_line(line)
     reason = (F.when(cleaned == "", "blank")
               .when(F.size(F.split(cleaned, "::", -1)) != 4, "field count")
-              .when(F.col("_f").isNull(), "bad field")
+              .when(~F.coalesce(shaped, F.lit(False)), "bad field")
               .otherwise("number out of range"))
-    rejected = staged.filter(~ok).select(*keys, "line", reason.alias("reason"))
+    rejected = lines.filter(~ok).select(*keys, "line", reason.alias("reason"))
     return parsed, rejected
 
 

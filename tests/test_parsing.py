@@ -37,6 +37,7 @@ ODD_LINES = [
     "", "   ", "userId::movieId::rating::timestamp", "1::2::NA::4", "1::2::x::4", "1::2::4,5::4", "1::2::::4",
     "1::2::3", "1::2::3::4::5", "1:2::3::4", "a1::2::3::4", "99999999999999999999::2::3::4", "1::2::.5::4",
     "1::2::5.::4", "﻿﻿1::2::3::4", " ﻿1::2::3::4", "1::2::3::4\n", "١::2::3::4",
+    "9223372036854775807::2::3::4", "9223372036854775808::2::3::4", "1::2::12345678901234567890.5::4",
 ]
 
 
