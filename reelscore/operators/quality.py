@@ -1,7 +1,7 @@
 """Data-quality reports and holdout checks.
 
-Each report is a handful of global aggregates over one scan, so a load can be
-judged before modelling.  "Late" ratings need the stored order of the log;
+Each report is a union of one-row aggregates, planned lazily and run as one
+job, so a load can be judged before modelling.  "Late" ratings need the stored order of the log;
 it is taken from each Parquet row's file and row index, and the running
 maximum per user is computed in two levels (inside bounded chunks, then over
 chunk maxima) so that one very active user is never sorted in a single task.
@@ -24,8 +24,21 @@ STANDARD_GENRES = (
 LATE_CHUNK_ROWS = 1 << 20
 
 
-def _report(spark, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame([(c, int(n or 0)) for c, n in counts], "check string, n long")
+def _checks(parts: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Union of one-row counts ``(check, n)``; every branch is a lazy aggregate, so they run as one job."""
+    out = None
+    for name, counted in parts:
+        row = counted.select(F.lit(name).alias("check"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def _sum(df: DataFrame, cond) -> DataFrame:
+    return df.agg(F.sum(cond.cast("long")).alias("n"))
 
 
 def with_stored_order(df: DataFrame) -> DataFrame:
@@ -55,47 +68,38 @@ def late_rows(ordered: DataFrame, key: str = "user_id", ts: str = "ts") -> DataF
 
 def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Counts of rating-log defects: null rating, off scale, null ts, unknown movie, repeats, re-rated, late."""
-    spark = ratings.sparkSession
     base = ratings.select("user_id", "movie_id", "rating", "ts")
-    simple = base.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("rating").isNull().cast("long")).alias("null_rating"),
-        F.sum((F.col("rating").isNotNull() & ~is_valid_rating("rating")).cast("long")).alias("off_scale"),
-        F.sum(F.col("ts").isNull().cast("long")).alias("null_ts"),
-    ).first()
     known = movies.select("movie_id").distinct()
-    unknown = base.join(known, "movie_id", "left_anti").count()
-    distinct_rows = base.distinct().count()
-    distinct_pairs = base.select("user_id", "movie_id").distinct().count()
-    late = late_rows(with_stored_order(ratings)).count()
-    total = simple["rows"]
-    return _report(spark, [
-        ("null rating", simple["null_rating"]), ("off scale", simple["off_scale"]), ("null ts", simple["null_ts"]),
-        ("unknown movie", unknown), ("repeat row", total - distinct_rows), ("re-rated", total - distinct_pairs),
-        ("late", late),
+    def beyond_first(*cols: str) -> DataFrame:
+        # rows minus distinct values; the struct keeps nulls as ordinary, equal values
+        return base.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("n"))
+
+    return _checks([
+        ("null rating", _sum(base, F.col("rating").isNull())),
+        ("off scale", _sum(base, F.col("rating").isNotNull() & ~is_valid_rating("rating"))),
+        ("null ts", _sum(base, F.col("ts").isNull())),
+        ("unknown movie", _count(base.join(known, "movie_id", "left_anti"))),
+        ("repeat row", beyond_first("user_id", "movie_id", "rating", "ts")),
+        ("re-rated", beyond_first("user_id", "movie_id")),
+        ("late", _count(late_rows(with_stored_order(ratings)))),
     ])
 
 
 def movie_quality_report(movies: DataFrame) -> DataFrame:
     """Counts of catalogue defects: repeats, conflicting ids, no year, null/empty genres, unknown tokens."""
-    spark = movies.sparkSession
     base = movies.select("movie_id", "title", "genres")
     tokens = genre_tokens("genres")
     unknown_token = F.coalesce(F.exists(tokens, lambda t: ~t.isin(*STANDARD_GENRES)), F.lit(False))
-    simple = base.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((~F.coalesce(F.col("title").rlike(r"\([0-9]{4}\)$"), F.lit(False))).cast("long")).alias("no_year"),
-        F.sum(F.col("genres").isNull().cast("long")).alias("null_genres"),
-        F.sum((F.col("genres") == "").cast("long")).alias("empty_genres"),
-        F.sum(unknown_token.cast("long")).alias("unknown_token"),
-    ).first()
-    distinct_rows = base.distinct().count()
-    conflicting = (base.groupBy("movie_id").agg(F.count_distinct(F.struct("title", "genres")).alias("v"))
-                   .filter(F.col("v") > 1).count())
-    return _report(spark, [
-        ("repeat row", simple["rows"] - distinct_rows), ("conflicting id", conflicting),
-        ("no year", simple["no_year"]), ("null genres", simple["null_genres"]),
-        ("empty genres", simple["empty_genres"]), ("unknown genre token", simple["unknown_token"]),
+    repeats = base.agg((F.count(F.lit(1)) - F.count_distinct(F.struct("movie_id", "title", "genres"))).alias("n"))
+    conflicting = _count(base.groupBy("movie_id").agg(F.count_distinct(F.struct("title", "genres")).alias("v"))
+                         .filter(F.col("v") > 1))
+    return _checks([
+        ("repeat row", repeats),
+        ("conflicting id", conflicting),
+        ("no year", _sum(base, ~F.coalesce(F.col("title").rlike(r"\([0-9]{4}\)$"), F.lit(False)))),
+        ("null genres", _sum(base, F.col("genres").isNull())),
+        ("empty genres", _sum(base, F.col("genres") == "")),
+        ("unknown genre token", _sum(base, unknown_token)),
     ])
 
 
