@@ -13,14 +13,20 @@ from __future__ import annotations
 
 import codecs
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The task code below travels with the job by value, so executors need only
+# pandas, not this package installed or shipped with --py-files.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Member file names (the part after the last '/') that carry data, and their kind.
 MEMBER_KINDS = {"ratings.dat": "ratings", "movies.dat": "movies"}
 
