@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import HOLDOUT_SEED
 from reelscore.operators.cleaning import RATING_COLUMNS, clean_catalogue, enrich_ratings, validate_ratings
-from reelscore.operators.materialize import materialize
+from reelscore.operators.materialize import materialize, spread_over_cores
 from reelscore.operators.splitting import Strata, hash_rows, mark_candidates, return_unseen
 from reelscore.sources.tables import MOVIES, RATINGS, read_table
 
@@ -70,6 +70,12 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ratings(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
 
 
+def split_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched valid ratings of ``data_dir``, spread over all cores if the rating scan cannot use them."""
+    scan_partitions = read_table(spark, data_dir, RATINGS).rdd.getNumPartitions()
+    return spread_over_cores(enriched(spark, data_dir), scan_partitions, "user_id", "movie_id", "ts")
+
+
 def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -> Holdout:
     """Split any enriched rating frame.
 
@@ -91,7 +97,7 @@ def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The outer holdout of ``data_dir``, built once per session."""
-    return remember(spark, ("holdout", data_dir), lambda: split_rows(enriched(spark, data_dir)))
+    return remember(spark, ("holdout", data_dir), lambda: split_rows(split_input(spark, data_dir)))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
