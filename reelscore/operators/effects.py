@@ -13,13 +13,18 @@ A whole grid of lambdas is fitted at once: every effect table holds an array
 with one offset per lambda, and each stage computes one sum per lambda in the
 same aggregation, so the 21-value sweep costs the same passes as one fit.
 
-Passes over train: one for the movie offsets (which also yields mu), one
-join + aggregate for users, and one join + aggregate keyed by (year, drama).
-The last table is tiny, and both the year and the Drama offsets follow from
-it exactly: the Drama residual sum of a flag is the sum over its years of
-(S[y,d] - n[y,d] * b_y[y]).  Each table is materialized in the shared work
-folder (the per-movie sums, the user offsets and the (year, drama) sums), so
-later stages never re-run the joins behind them.
+Passes over train: two, each an aggregation combined map-side.  The first
+gives the movie offsets (and mu).  The second joins the movie offsets and
+sums the residuals per (user, year, drama) cell; every later stage works
+from those cells alone, because all rows of a cell share one user offset:
+the user sums are the cell sums per user, and the (year, drama) sums are the
+cell sums less n * b_u.  So the training rows are shuffled once, and a very
+active user adds at most one cell per (year, drama) to any later shuffle.
+The (year, drama) table is tiny, and both the year and the Drama offsets
+follow from it exactly: the Drama residual sum of a flag is the sum over its
+years of (S[y,d] - n[y,d] * b_y[y]).  Each table is materialized in the
+shared work folder (the per-movie sums, the cells, the user offsets and the
+(year, drama) sums), so later stages never re-run the joins behind them.
 """
 
 from __future__ import annotations
@@ -119,21 +124,26 @@ def fit_effects(train: DataFrame, lams: tuple[float, ...] = LAMBDA_GRID, name: s
     movie = per_movie.select("movie_id", "n",
                              _shrunk([F.col("s") - F.col("n") * F.lit(mu)] * len(lams), F.col("n"), lams).alias("b"))
 
+    sums = [f"s{k}" for k in range(len(lams))]
     with_bi = t.join(movie.select("movie_id", F.col("b").alias("b_i")), "movie_id", "left")
-    resid_u = [F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")[k]) for k in range(len(lams))]
-    user_sums = with_bi.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *[r.alias(f"s{k}") for k, r in enumerate(resid_u)])
+    resid_i = [F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")[k]).alias(s) for k, s in enumerate(sums)]
+    cells = materialize(
+        with_bi.groupBy("user_id", "year", "drama").agg(F.count(F.lit(1)).alias("n"), *resid_i),
+        f"{name}-user-cells")
+
     user = materialize(
-        user_sums.select("user_id", "n", _shrunk([F.col(f"s{k}") for k in range(len(lams))], F.col("n"), lams).alias("b")),
+        cells.groupBy("user_id").agg(F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in sums])
+        .select("user_id", "n", _shrunk([F.col(s) for s in sums], F.col("n"), lams).alias("b")),
         f"{name}-user")
 
-    with_bu = with_bi.join(user.select("user_id", F.col("b").alias("b_u")), "user_id", "left")
-    resid_y = [F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")[k] - F.col("b_u")[k]) for k in range(len(lams))]
+    # Within a cell every row has the same user offset: its residual sum drops by n * b_u.
+    with_bu = cells.join(user.select("user_id", F.col("b").alias("b_u")), "user_id", "left")
     year_drama = materialize(
-        with_bu.groupBy("year", "drama").agg(F.count(F.lit(1)).alias("n"),
-                                             *[r.alias(f"s{k}") for k, r in enumerate(resid_y)]),
+        with_bu.groupBy("year", "drama").agg(F.sum("n").alias("n"),
+                                             *[F.sum(F.col(s) - F.col("n") * F.col("b_u")[k]).alias(s)
+                                               for k, s in enumerate(sums)]),
         f"{name}-year-drama")
 
-    sums = [f"s{k}" for k in range(len(lams))]
     year = (year_drama.groupBy("year").agg(F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in sums])
             .select("year", "n", _shrunk([F.col(s) for s in sums], F.col("n"), lams).alias("b")))
 
