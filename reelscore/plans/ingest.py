@@ -145,8 +145,14 @@ def merge_ratings(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_rating_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current ratings upserted with the uploaded rating lines; writes ``current_ratings``."""
-    target = cleaning.latest_ratings(valid_ratings(spark, data_dir))
+    """Current ratings upserted with the uploaded rating lines; writes ``current_ratings``.
+
+    The current table is the newest row per pair of the valid log.  Taking
+    that newest row is the same maximum the merge takes, and a maximum can be
+    taken in any grouping, so the log is merged directly: one shuffle of the
+    ratings instead of two.
+    """
+    target = valid_ratings(spark, data_dir)
     parsed, _ = text.parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
     merged = merge_ratings(target, parsed.filter(F.col("rating").isin(*RATING_SCALE)))
     _write({"current_ratings": merged}, out_dir)
