@@ -100,3 +100,38 @@ def test_clean_catalogue_one_row_per_id(spark, data_root, scale):
     cat = clean_catalogue(spark, f"{data_root}/{scale}")
     assert cat.count() == movies.select("movie_id").distinct().count()
     assert cat.groupBy("movie_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_integrity_matches_counters_on_random_multisets(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(7)
+    values = [None, 1, 2, 3]
+
+    def side(n):
+        return [tuple(rng.choice(values) for _ in range(3)) for _ in range(n)]
+
+    for _ in range(5):
+        a, b = side(rng.randint(0, 30)), side(rng.randint(0, 30))
+        b += a[: rng.randint(0, len(a))]  # shared rows, repeats included
+        schema = "x long, y long, z long"
+        got = {r["column_name"]: (r["n_diff"], r["identical"]) for r in
+               g.column_integrity(spark.createDataFrame(a, schema), spark.createDataFrame(b, schema),
+                                  ["x", "y", "z"]).collect()}
+
+        def diff(key):
+            ca, cb = Counter(key(t) for t in a), Counter(key(t) for t in b)
+            return sum(abs(ca[k] - cb[k]) for k in set(ca) | set(cb))
+
+        want = {c: diff(lambda t, i=i: t[i]) for i, c in enumerate("xyz")}
+        want["all"] = diff(lambda t: t)
+        assert got == {k: (v, v == 0) for k, v in want.items()}
+
+
+def test_integrity_reports_a_changed_type(spark):
+    before = spark.createDataFrame([(1, 4.0)], "user_id long, rating double")
+    after = spark.createDataFrame([(1, 4.0)], "user_id long, rating float")
+    result = {r["column_name"]: (r["n_diff"], r["identical"]) for r in
+              g.column_integrity(before, after, ["user_id", "rating"]).collect()}
+    assert result == {"user_id": (0, True), "rating": (0, False), "all": (0, False)}
