@@ -1,7 +1,9 @@
 """Jobs from the raw tables to the train / validation split.
 
-``holdout(spark, data_dir)`` runs validate -> clean catalogue -> enrich ->
-stratified split -> return of unseen candidates once per session and folder,
+``holdout(spark, data_dir)`` runs validate -> stratified split -> return of
+unseen candidates -> attach the cleaned catalogue once per session and folder
+(enrichment keeps one row per rating, so splitting before it draws the same
+rows while the split's passes stay four columns wide),
 writes the marked rows as a Parquet table in the shared work folder, and
 hands the same table to every later job (profiles, features, models).
 """
@@ -71,25 +73,40 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched valid ratings of ``data_dir``, spread over all cores if the rating scan cannot use them."""
+    """The valid ratings of ``data_dir``, spread over all cores if the rating scan cannot use them."""
     scan_partitions = read_table(spark, data_dir, RATINGS).rdd.getNumPartitions()
-    return spread_over_cores(enriched(spark, data_dir), scan_partitions, "user_id", "movie_id", "ts")
+    return spread_over_cores(valid_ratings(spark, data_dir), scan_partitions, "user_id", "movie_id", "ts")
 
 
-def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -> Holdout:
-    """Split any enriched rating frame.
+def attach_catalogue(catalogue_rows: DataFrame):
+    """A step adding title and genres to marked split rows (a left join, one catalogue row per id)."""
+    def attach(rows: DataFrame) -> DataFrame:
+        marks = [c for c in rows.columns if c not in RATING_COLUMNS]
+        return rows.join(catalogue_rows, "movie_id", "left").select(*ENRICHED_COLUMNS, *marks)
+    return attach
+
+
+def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout", finish=None) -> Holdout:
+    """Split a rating frame: user_id, movie_id, rating, ts and any columns to carry along.
 
     The input is written once with its split hash, because the split reads
-    it twice (count, then mark); the marked rows are cached only until the
-    final table is written.
+    it several times (count, bucket counts, marking); the marked rows are
+    cached only until the final table is written.  ``finish`` (optional)
+    adds columns to the marked rows just before that write: the split itself
+    needs only the four rating columns, so wide columns such as the
+    catalogue's title and genres are best attached there instead of being
+    carried through every pass.
     """
-    base = materialize(hash_rows(df.select(*ENRICHED_COLUMNS), seed=seed), f"{name}-input")
+    base = materialize(hash_rows(df, seed=seed), f"{name}-input")
     marked, strata = mark_candidates(base, "_h")
     marked = marked.drop("_h").persist()
     marked.count()  # fill the cache once; the return step then reads it four times
     try:
+        out = return_unseen(marked)
+        if finish is not None:
+            out = finish(out)
         # Laid out by split: train and validation readers each prune to their own folder.
-        written = materialize(return_unseen(marked), name, partition_by=["split"])
+        written = materialize(out, name, partition_by=["split"])
     finally:
         marked.unpersist()
     return Holdout(rows=written, strata=strata)
@@ -97,7 +114,8 @@ def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout") -
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The outer holdout of ``data_dir``, built once per session."""
-    return remember(spark, ("holdout", data_dir), lambda: split_rows(split_input(spark, data_dir)))
+    return remember(spark, ("holdout", data_dir), lambda: split_rows(
+        split_input(spark, data_dir), finish=attach_catalogue(catalogue(spark, data_dir))))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
