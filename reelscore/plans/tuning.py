@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import RATING_SCALE
-from reelscore.operators.cleaning import enrich_ratings
+from reelscore.operators.cleaning import RATING_COLUMNS, enrich_ratings
 from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
 from reelscore.operators.evaluation import rmse_expr
 from reelscore.operators.snapshots import write_snapshot
-from reelscore.plans.holdout import ENRICHED_COLUMNS, catalogue, holdout, remember, split_rows
+from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, holdout, remember, split_rows
 from reelscore.plans.models import best_slot, evaluation, score_rows, sweep_rmse
 from reelscore.sources.lines import parse_rating_lines
 from reelscore.sources.tables import RATING_LINES, read_table
@@ -32,7 +32,10 @@ def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick lambda on an inner split of train, refit on all train, report the outer validation RMSE."""
     def build():
         outer = holdout(spark, data_dir)
-        inner = split_rows(outer.train, seed=INNER_SEED, name="inner-holdout")
+        # Train rows carry the catalogue's title and genres; the inner split works on the
+        # four rating columns and attaches them again just before it writes.
+        inner = split_rows(outer.train.select(*RATING_COLUMNS), seed=INNER_SEED, name="inner-holdout",
+                           finish=attach_catalogue(catalogue(spark, data_dir)))
         inner_fit = fit_effects(inner.train, LAMBDA_GRID, name="inner-effects")
         sweep = sweep_rmse(score_rows(inner_fit, inner.validation), LAMBDA_GRID)
         lam = LAMBDA_GRID[best_slot(sweep)]
