@@ -135,3 +135,10 @@ def test_integrity_reports_a_changed_type(spark):
     result = {r["column_name"]: (r["n_diff"], r["identical"]) for r in
               g.column_integrity(before, after, ["user_id", "rating"]).collect()}
     assert result == {"user_id": (0, True), "rating": (0, False), "all": (0, False)}
+
+
+def test_oversized_vocabulary_is_refused(spark):
+    df = spark.createDataFrame([("a|b",), ("c",)], "genres string")
+    assert [e.genre for e in g.build_vocabulary(df, limit=3)] == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        g.build_vocabulary(df, limit=2)
