@@ -10,6 +10,7 @@ hands the same table to every later job (profiles, features, models).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def split_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(valid_ratings(spark, data_dir), scan_partitions, "user_id", "movie_id", "ts")
 
 
-def attach_catalogue(catalogue_rows: DataFrame):
+def attach_catalogue(catalogue_rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step adding title and genres to marked split rows (a left join, one catalogue row per id)."""
     def attach(rows: DataFrame) -> DataFrame:
         marks = [c for c in rows.columns if c not in RATING_COLUMNS]
@@ -86,7 +87,8 @@ def attach_catalogue(catalogue_rows: DataFrame):
     return attach
 
 
-def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout", finish=None) -> Holdout:
+def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout",
+               finish: Callable[[DataFrame], DataFrame] | None = None) -> Holdout:
     """Split a rating frame: user_id, movie_id, rating, ts and any columns to carry along.
 
     The input is written once with its split hash, because the split reads
