@@ -34,6 +34,26 @@ def build_session(master: str = "local[*]", app: str = "reelscore", conf: dict |
     return builder.getOrCreate()
 
 
+SHUFFLE_PARTITION_BYTES = 256 << 20  # input bytes per shuffle partition before AQE merges small ones
+ADVISORY_PARTITION_BYTES = 128 << 20  # AQE's target size when merging or splitting shuffle partitions
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Size the session's shuffles for jobs over ``input_bytes`` of input and return the width.
+
+    AQE only merges shuffle partitions (and splits skewed ones), so the
+    starting width must be large enough for the data: about one partition
+    per 256 MB of input, never fewer than the cluster's cores.  At 100 TB
+    that is about 400,000 partitions, which AQE then merges towards
+    ``ADVISORY_PARTITION_BYTES`` wherever stages turn out smaller.
+    """
+    width = max(spark.sparkContext.defaultParallelism, -(-int(input_bytes) // SHUFFLE_PARTITION_BYTES))
+    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(width))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+    return width
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-internal tables.
 
