@@ -175,9 +175,11 @@ def span_text(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of personal data in every document, with a digest of the base kinds' spans."""
     spans = F.col("personal_data")
-    counts = [F.size(F.filter(spans, lambda s, name=name: s["kind"] == name)).cast("long").alias(f"n_{name}")
-              for name in BASE_KINDS]
+
+    def count(name: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
     base = F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(spans).alias("spans"),
+        "doc_id", *map(count, BASE_KINDS), F.sha2(span_text(base), 256).alias("base_sha256"), span_text(spans).alias("spans"),
         F.coalesce(F.array_max(F.transform(spans, lambda s: s["score"])), F.lit(0.0)).alias("top_score"))
