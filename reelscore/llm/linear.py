@@ -77,23 +77,19 @@ class LinearModel:
         return self.bias + (float(self.weights[features].sum()) * _SHARE / len(features) if len(features) else 0.0)
 
 
-def fit_ftrl(rows: list[tuple[np.ndarray, float]], epochs: int = EPOCHS, alpha: float = 0.5, beta: float = 1.0,
-             l1: float = 0.02, l2: float = 0.1) -> LinearModel:
-    """Fit on (feature numbers, target between 0 and 1) rows, in the given order.
+def ftrl_weights(vectors: list[tuple[np.ndarray, np.ndarray, float]], size: int, epochs: int = EPOCHS,
+                 alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> tuple[np.ndarray, float]:
+    """Weights of ``size`` features, and the bias, from (feature numbers, values, target) in the given order.
 
-    Without rows the model scores every text one half.
+    Each feature has its own learning rate, which falls with the gradients it
+    has seen; ``l1`` keeps features without clear evidence at exactly zero.
     """
-    size = 1 << FEATURE_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)  # the bias is the last feature
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         return np.where(np.abs(z[at]) > l1, (np.sign(z[at]) * l1 - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2), 0.0)
 
-    vectors = []
-    for features, target in rows:
-        at, counts = np.unique(features, return_counts=True)
-        vectors.append((np.append(at, size).astype(np.int64), np.append(counts * _SHARE / max(1, len(features)), 1.0),
-                        target))
+    vectors = [(np.append(at, size).astype(np.int64), np.append(values, 1.0), target) for at, values, target in vectors]
     for _ in range(epochs):
         for at, values, target in vectors:
             w = weights(at)
@@ -102,7 +98,16 @@ def fit_ftrl(rows: list[tuple[np.ndarray, float]], epochs: int = EPOCHS, alpha:
             z[at] += gradient - (np.sqrt(n[at] + squared) - np.sqrt(n[at])) / alpha * w
             n[at] += squared
     final = weights(slice(None))
-    return LinearModel(final[:-1].astype(np.float32), float(final[-1]))
+    return final[:-1].astype(np.float32), float(final[-1])
+
+
+def fit_ftrl(rows: list[tuple[np.ndarray, float]], **settings: float) -> LinearModel:
+    """Fit on (feature numbers, target between 0 and 1) rows; without rows every text scores one half."""
+    vectors = []
+    for features, target in rows:
+        at, counts = np.unique(features, return_counts=True)
+        vectors.append((at, counts * _SHARE / max(1, len(features)), target))
+    return LinearModel(*ftrl_weights(vectors, 1 << FEATURE_BITS, **settings))
 
 
 def fit_on_sample(samples: DataFrame, featurize: Callable[[], Callable[[str], np.ndarray]], **settings: float) -> LinearModel:
