@@ -21,10 +21,12 @@ from reelscore.operators.materialize import materialize
 from reelscore.sources.tables import read_table
 
 MIN_COSINE = 0.9
-CODEWORDS = 8
+CODEWORDS = 8  # of each half, at least; more rows get a finer grid
+CELL_ROWS = 4096
 REACH = 3.0  # how far to visit, in standard deviations of a neighbour's offset across a cell border
-BLOCK_ROWS = 4096  # rows of one cell that a task compares with each other
-_STRIPE = 512
+BLOCK_ROWS = 16384  # rows of one cell that a task compares with each other
+_STRIPE = 128
+_ROUNDING = 1e-5  # more than single precision errs on a cosine
 
 
 class ProductGrid:
@@ -75,23 +77,25 @@ def compare_cell(cell: int, unit: np.ndarray, home: np.ndarray, visits: np.ndarr
             parent[i] = i = parent[parent[i]]
         return i
 
-    for first in range(0, n, _STRIPE):
-        rows = np.arange(first, min(n, first + _STRIPE))
-        linked = (unit[rows] @ unit.T >= min_cosine) & (np.arange(n) > rows[:, None])
+    at_home, single = home == cell, unit.astype(np.float32)
+    for rows in np.split(np.flatnonzero(at_home), range(_STRIPE, np.count_nonzero(at_home), _STRIPE)):
+        cosine = single[rows] @ single.T
+        i, j = np.nonzero(cosine >= min_cosine - _ROUNDING)
+        close, i = cosine[i, j] < min_cosine + _ROUNDING, rows[i]
+        right = (i < j) | ~at_home[j]
         if crossing:
-            linked &= block[rows][:, None] != block
-        here_row, here_col = (home[rows] == cell)[:, None], home == cell
-        elsewhere = np.where(here_row, visits[rows][:, home] & (home < cell), visits[:, home[rows]].T & (home[rows] < cell)[:, None])
-        linked &= (here_row & here_col) | ((here_row | here_col) & ~elsewhere)
-        counts += linked.sum(axis=0)
-        counts[rows] += linked.sum(axis=1)
-        while (new := linked & (parent[rows][:, None] != parent)).any():
-            for j in np.flatnonzero(new.any(axis=0)).tolist():
-                i = int(rows[new[:, j].argmax()])
-                a, b = root(i), root(j)
-                if a != b:
-                    parent[max(a, b)] = min(a, b)
-                    links.append((i, j))
+            right &= block[i] != block[j]
+        decide = np.flatnonzero(right & close)  # too near the limit for single precision
+        right[decide] = (unit[i[decide]] * unit[j[decide]]).sum(axis=1) >= min_cosine
+        i, j = i[right], j[right]
+        here = ~(visits[i, home[j]] & (home[j] < cell))
+        counts += np.bincount(i[here], minlength=n) + np.bincount(j[here], minlength=n)
+        while len(new := np.flatnonzero(parent[i] != parent[j])):
+            for p in new[np.unique(j[new], return_index=True)[1]].tolist():
+                low, high = sorted((root(i[p]), root(j[p])))
+                if low != high:
+                    parent[high] = low
+                    links.append((i[p], j[p]))
             while (parent != (up := parent[parent])).any():
                 parent = up
     return counts, links
@@ -110,7 +114,7 @@ def vector_groups(table: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
     if not len(sample):
         return everything.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"),
                                  F.lit(True).alias("kept"))
-    grid = ProductGrid(sample)
+    grid = ProductGrid(sample, max(CODEWORDS, min(len(sample) // 8, round((rows.count() / CELL_ROWS) ** 0.5))))
 
     def place(batches):
         for batch in batches:
