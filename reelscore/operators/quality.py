@@ -96,7 +96,7 @@ def movie_quality_report(movies: DataFrame) -> DataFrame:
     return _checks([
         ("repeat row", repeats),
         ("conflicting id", conflicting),
-        ("no year", _sum(base, ~F.coalesce(F.col("title").rlike(r"\([0-9]{4}\)$"), F.lit(False)))),
+        ("no year", _sum(base, ~F.coalesce(F.col("title").rlike(r"\([0-9]{4}\)\z"), F.lit(False)))),
         ("null genres", _sum(base, F.col("genres").isNull())),
         ("empty genres", _sum(base, F.col("genres") == "")),
         ("unknown genre token", _sum(base, unknown_token)),
