@@ -40,30 +40,29 @@ class DropoutEncoder:
         self.limit, self.seed, self.cache = int(dropout * (1 << 32)), seed, {}
 
     def segment(self, word: str, variant: int) -> list[int]:
-        symbols, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        # A symbol is a span of the word: ``end`` holds its end at its start (0 once merged away), ``start`` the reverse.
+        find, limit, size = self.pieces.get, self.limit, len(word)
+        end, start = list(range(1, size + 1)), list(range(-1, size))
         key = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), self.seed * VARIANTS + variant)
-
-        def merge(left: int) -> tuple | None:
-            right = after[left]
-            found = self.pieces.get(symbols[left] + symbols[right]) if right < len(symbols) else None
-            return found and (found[0], left, right, symbols[left] + symbols[right], found[1])
-
-        agenda = [m for m in map(merge, range(len(symbols) - 1)) if m]
+        agenda = [(*found, left, left + 1, left + 2) for left in range(size - 1) if (found := find(word[left:left + 2]))]
         heapify(agenda)
         while agenda:
-            _, left, right, piece, number = heappop(agenda)
-            if not symbols[left] or after[left] != right or symbols[left] + symbols[right] != piece:
+            _, number, left, middle, right = heappop(agenda)
+            if end[left] != middle or end[middle] != right:
                 continue
-            if (key ^ (left << 32 | number)) * 0x9E3779B97F4A7C15 >> 32 & 0xFFFFFFFF < self.limit:
+            if (key ^ (left << 32 | number)) * 0x9E3779B97F4A7C15 >> 32 & 0xFFFFFFFF < limit:
                 continue
-            symbols[left], symbols[right], after[left] = piece, "", after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            for start in (before[left], left):
-                if start >= 0 and (new := merge(start)):
-                    heappush(agenda, new)
-        return [i for s in symbols if s for i in (
-            [self.pieces[s][1]] if s in self.pieces else [self.bytes[b] for b in s.encode("utf-8", "replace")])]
+            end[left], end[middle], start[right] = right, 0, left
+            if left and (found := find(word[start[left]:right])):
+                heappush(agenda, (*found, start[left], left, right))
+            if right < size and (found := find(word[left:end[right]])):
+                heappush(agenda, (*found, left, right, end[right]))
+        ids, left = [], 0
+        while left < size:
+            found = find(word[left:end[left]])
+            ids += [found[1]] if found else [self.bytes[b] for b in word[left].encode("utf-8", "replace")]
+            left = end[left]
+        return ids
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; none for a null or empty one."""
