@@ -6,8 +6,6 @@ stays inside whole-stage code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,8 +75,3 @@ def rating_text(rating: str | Column = "rating") -> Column:
     r = col_of(rating)
     return F.when(r == F.floor(r), F.floor(r).cast("bigint").cast("string")).otherwise(
         F.format_string("%.1f", r))
-
-
-def clean_genre_name(genre: str) -> str:
-    """Column-safe name of a genre: runs of non-alphanumeric ASCII become '_', outer '_' stripped."""
-    return re.sub(r"[^A-Za-z0-9]+", "_", genre).strip("_")

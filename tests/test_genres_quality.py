@@ -11,16 +11,18 @@ from reelscore.operators.quality import late_rows, rating_quality_report, with_s
 from reelscore.plans.ingest import merge_catalogue, merge_ratings
 
 
-def test_column_names_avoid_case_collisions():
-    names = g.assign_column_names([("Sci-Fi", 5), ("sci fi", 3), ("Sci_Fi", 1), ("(no genres listed)", 2), ("|", 1), ("", 4)])
-    assert names == {"Sci-Fi": "Sci_Fi", "sci fi": "sci_fi_2", "Sci_Fi": "Sci_Fi_3", "(no genres listed)": "no_genres_listed"}
+def test_column_names_avoid_case_collisions(spark):
+    counts = {"Sci-Fi": 5, "sci fi": 3, "Sci_Fi": 1, "(no genres listed)": 2, "?": 1, "": 4}
+    vocab = g.build_vocabulary(spark.createDataFrame([(k,) for k, n in counts.items() for _ in range(n)], "genres string"))
+    assert {r["genre"]: r["column_name"] for r in vocab.collect()} == {"Sci-Fi": "Sci_Fi", "sci fi": "sci_fi_2", "Sci_Fi": "Sci_Fi_3", "(no genres listed)": "no_genres_listed"}
 
 
 def test_multi_hot_keeps_rows_and_counts(spark):
     df = spark.createDataFrame([("Drama|Comedy",), ("Drama|Drama",), (None,), ("Drama-Doc",), ("Drama|Comedy",)], "genres string")
-    vocab = g.build_vocabulary(df)
+    table = g.build_vocabulary(df)
+    vocab = table.orderBy("idx").collect()
     assert [e.genre for e in vocab] == ["Comedy", "Drama", "Drama-Doc"]
-    flags = [r["flags"] for r in g.multi_hot(df, vocab).collect()]
+    flags = [r["flags"] for r in g.multi_hot(df, table).collect()]
     assert len(flags) == 5 and [0, 0, 0] in flags
     sums = [sum(f[i] for f in flags) for i in range(3)]
     assert sums == [e.n for e in vocab]
@@ -137,8 +139,24 @@ def test_integrity_reports_a_changed_type(spark):
     assert result == {"user_id": (0, True), "rating": (0, False), "all": (0, False)}
 
 
-def test_oversized_vocabulary_is_refused(spark):
-    df = spark.createDataFrame([("a|b",), ("c",)], "genres string")
-    assert [e.genre for e in g.build_vocabulary(df, limit=3)] == ["a", "b", "c"]
-    with pytest.raises(ValueError):
-        g.build_vocabulary(df, limit=2)
+def test_five_thousand_genres(spark):
+    names = [f"Genre {i}" for i in range(5000)] + ["genre", "GENRE 7"]
+    df = spark.createDataFrame([("|".join(names[i::100]),) for i in range(100)] + [(None,)], "genres string")
+    table = g.build_vocabulary(df)
+    vocab = table.orderBy("idx").collect()
+    assert [e.genre for e in vocab] == sorted(names) and [e.idx for e in vocab] == list(range(5002))
+    assert len({e.column_name.lower() for e in vocab}) == 5002
+    rows = g.multi_hot(df, table).collect()
+    assert len(rows) == 101
+    for r in rows:
+        held = {e.genre for e, flag in zip(vocab, r["flags"], strict=True) if flag}
+        assert held == set((r["genres"] or "").split("|")) - {""}
+
+
+def test_pivot_columns_and_no_genres_at_all(spark):
+    df = spark.createDataFrame([("rating|War", 4.0), (None, 1.0)], "genres string, rating double")
+    wide = g.genre_pivot(df, g.build_vocabulary(df))
+    assert wide.columns == ["genres", "rating", "genre_War", "genre_rating"]
+    assert sorted(map(tuple, wide.collect()), key=str) == [("rating|War", 4.0, 1, 1), (None, 1.0, 0, 0)]
+    empty = df.filter("genres IS NULL")
+    assert [r["flags"] for r in g.multi_hot(empty, g.build_vocabulary(empty)).collect()] == [[]]
