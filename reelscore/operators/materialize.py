@@ -36,23 +36,6 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def spread_over_cores(df: DataFrame, scan_partitions: int, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over every core when its scan yields fewer tasks than cores.
-
-    A table stored as a few large row groups is read by as many tasks, and
-    every stage pipelined behind that scan (and every table written from it)
-    inherits the same few tasks.  Spreading such input once lets the rest of
-    the job use all cores.  Input that already splits into at least as many
-    partitions as the cluster has cores is returned unchanged, so no shuffle
-    is added at scale.  Hash partitioning keeps the placement deterministic
-    when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if scan_partitions >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def exact_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", name: str = "ranked") -> DataFrame:
     """Add a 1-based ``rank_col`` following ``order``; rows equal in ``order`` get distinct ranks.
 

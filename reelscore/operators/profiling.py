@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import drama_flag, genre_tokens, round_to_grid
+from reelscore.operators.materialize import materialize
 
 
 def mean_histogram(df: DataFrame, key: str | Column, value: str = "rating", k: int = 8,
@@ -27,9 +28,10 @@ def with_group_mean_bin(df: DataFrame, key: str, value: str = "rating", k: int =
     """Every row with its group's mean ``value`` rounded to 1/k, rows not collapsed.
 
     Written as an aggregate joined back on the key rather than a window, so a
-    hot key is combined map-side instead of being sorted inside one task.
+    hot key is combined map-side instead of being sorted inside one task.  The
+    means are written first, which lets Spark split a hot key in the join.
     """
-    means = df.groupBy(key).agg(round_to_grid(F.avg(value), k).alias(out))
+    means = materialize(df.groupBy(key).agg(round_to_grid(F.avg(value), k).alias(out)), "group-means")
     return df.join(means, key, "left")
 
 

@@ -42,8 +42,10 @@ def _sum(df: DataFrame, cond) -> DataFrame:
 
 
 def with_stored_order(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_row`` (row index within the Parquet file): the log's stored order."""
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    """Add ``_file`` (part number, then path) and ``_row`` (row index within the file): the log's stored order."""
+    path = F.col("_metadata.file_path")
+    part = F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1).try_cast("long")
+    return df.select("*", F.struct(part.alias("part"), path.alias("path")).alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def late_rows(ordered: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFrame:
@@ -70,6 +72,7 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Counts of rating-log defects: null rating, off scale, null ts, unknown movie, repeats, re-rated, late."""
     base = ratings.select("user_id", "movie_id", "rating", "ts")
     known = movies.select("movie_id").distinct()
+    per_movie = base.groupBy("movie_id").agg(F.count("*").alias("rows"))
     def beyond_first(*cols: str) -> DataFrame:
         # rows minus distinct values; the struct keeps nulls as ordinary, equal values
         return base.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("n"))
@@ -78,7 +81,7 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         ("null rating", _sum(base, F.col("rating").isNull())),
         ("off scale", _sum(base, F.col("rating").isNotNull() & ~is_valid_rating("rating"))),
         ("null ts", _sum(base, F.col("ts").isNull())),
-        ("unknown movie", _count(base.join(known, "movie_id", "left_anti"))),
+        ("unknown movie", per_movie.join(known, "movie_id", "left_anti").agg(F.sum("rows").alias("n"))),
         ("repeat row", beyond_first("user_id", "movie_id", "rating", "ts")),
         ("re-rated", beyond_first("user_id", "movie_id")),
         ("late", _count(late_rows(with_stored_order(ratings)))),

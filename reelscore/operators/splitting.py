@@ -16,12 +16,9 @@ Choosing "the first q rows of each stratum" exactly, without a per-stratum
 2. running totals over that table locate, per stratum, the one prefix bucket
    that straddles the quota; buckets before it are wholly candidates and
    buckets after it are not;
-3. only the rows of those boundary buckets are ranked exactly: by a window
-   when the counts prove them small, else by a range-partitioned sort that
-   spreads even a large group of repeated rows over many tasks.
-
-The prefix length grows with the row count, so buckets hold about 65k rows
-and the count table stays bounded (at most 2^20 buckets per rating value).
+3. only the rows of those boundary buckets, about one in 4,096, are ranked
+   exactly, by a range-partitioned sort that spreads even a large group of
+   repeated rows over many tasks.
 
 Candidates whose user or movie never occurs among the non-candidates return
 to train; membership is judged against the non-candidates before anything is
@@ -40,9 +37,7 @@ from reelscore.functions.columns import HOLDOUT_SEED, split_hash
 from reelscore.operators.materialize import exact_rank, materialize
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-MIN_PREFIX, MAX_PREFIX = 2, 5  # hash-prefix length bounds: 256 .. 1,048,576 buckets per rating value
-ROWS_PER_BUCKET = 1 << 16      # aim: about this many rows per bucket, so boundary buckets stay small
-WINDOW_RANK_LIMIT = 1 << 20    # boundary rows ranked by a per-stratum window up to this size
+PREFIX = 3  # hex digits of the hash that name a bucket: 4,096 buckets per rating value
 
 
 @dataclass(frozen=True)
@@ -91,31 +86,15 @@ def interpolated_quantiles(value_counts: list[tuple[float, int]], probs=QUANTILE
     return out
 
 
-def prefix_chars(n_rows: int) -> int:
-    """Hash-prefix length giving about ``ROWS_PER_BUCKET`` rows per bucket, within the bounds."""
-    length, buckets = MIN_PREFIX, 16 ** MIN_PREFIX
-    while length < MAX_PREFIX and n_rows / buckets > ROWS_PER_BUCKET:
-        length, buckets = length + 1, buckets * 16
-    return length
-
-
-def bucket_counts(df: DataFrame, hash_col: str, rating: str, length: int) -> DataFrame:
+def bucket_counts(df: DataFrame, hash_col: str, rating: str) -> DataFrame:
     """One pass over the rows: counts per (rating value, hash prefix), combined map-side."""
-    return df.groupBy(F.col(rating).alias("rating"), F.substring(F.col(hash_col), 1, length).alias("bucket")).agg(
+    return df.groupBy(F.col(rating).alias("rating"), F.substring(F.col(hash_col), 1, PREFIX).alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
-def strata_from_counts(counts: DataFrame, max_values: int = 100_000) -> Strata:
-    """Breaks, strata sizes and quotas from the per-(rating, bucket) counts.
-
-    The per-value totals are collected after a size check (valid ratings
-    hold at most ten values); a target with more distinct values than
-    ``max_values`` is refused rather than pulled to the driver.
-    """
-    values = counts.groupBy("rating").agg(F.sum("n").alias("n"))
-    rows = values.limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError("too many distinct target values for per-value strata counts")
+def strata_from_counts(counts: DataFrame) -> Strata:
+    """Breaks, strata sizes and quotas from the per-(rating, bucket) counts (valid ratings hold ten values)."""
+    rows = counts.groupBy("rating").agg(F.sum("n").alias("n")).collect()
     pairs = [(float(r["rating"]), int(r["n"])) for r in rows if r["rating"] is not None]
     if not pairs:
         return Strata(breaks=(), sizes={}, quotas={})
@@ -128,17 +107,10 @@ def strata_from_counts(counts: DataFrame, max_values: int = 100_000) -> Strata:
     return Strata(breaks=breaks, sizes=sizes, quotas={s: candidate_quota(n) for s, n in sizes.items()})
 
 
-def rating_strata(df: DataFrame, rating: str = "rating") -> Strata:
-    """Breaks and per-stratum sizes of a rating column (exact)."""
-    counts = df.groupBy(F.col(rating).alias("rating")).agg(F.count(F.lit(1)).alias("n"))
-    return strata_from_counts(counts)
-
-
 def mark_candidates(df: DataFrame, hash_col: str, rating: str = "rating") -> tuple[DataFrame, Strata]:
     """Add ``stratum`` and ``candidate``: the first quota rows of each stratum by (hash, rating)."""
     spark = df.sparkSession
-    length = prefix_chars(df.count())
-    counts = materialize(bucket_counts(df, hash_col, rating, length), "split-bucket-counts")
+    counts = materialize(bucket_counts(df, hash_col, rating), "split-bucket-counts")
     strata = strata_from_counts(counts)
     if not strata.sizes:
         return df.withColumn("stratum", F.lit(0)).withColumn("candidate", F.lit(False)), strata
@@ -159,7 +131,7 @@ def mark_candidates(df: DataFrame, hash_col: str, rating: str = "rating") -> tup
         return reduce(lambda a, b: a | b, conds, F.lit(False))
 
     keyed = (df.withColumn("stratum", strata.stratum_of(F.col(rating)))
-             .withColumn("_bucket", F.substring(F.col(hash_col), 1, length)))
+             .withColumn("_bucket", F.substring(F.col(hash_col), 1, PREFIX)))
     before_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") < b["bucket"]) for b in boundary])
     in_boundary = any_of([(F.col("stratum") == b["stratum"]) & (F.col("_bucket") == b["bucket"]) for b in boundary])
     settled = keyed.filter(~in_boundary).withColumn("candidate", before_boundary)
@@ -167,17 +139,11 @@ def mark_candidates(df: DataFrame, hash_col: str, rating: str = "rating") -> tup
     need = {b["stratum"]: b["quota"] - b["before"] for b in boundary}
     edge = keyed.filter(in_boundary)
     order = [F.col(hash_col), F.col(rating)]
-    if max(b["n"] for b in boundary) <= WINDOW_RANK_LIMIT:
-        # Each stratum's boundary bucket is known to be small: rank it with a window.
-        ranked = edge.withColumn("_rank", F.row_number().over(Window.partitionBy("stratum").orderBy(*order)))
-        take = [(F.col("stratum") == s) & (F.col("_rank") <= F.lit(k)) for s, k in need.items()]
-    else:
-        # A huge boundary bucket (e.g. a burst of repeated rows): a range-partitioned global rank.
-        ranked = exact_rank(edge, [F.col("stratum"), *order], rank_col="_rank", name="split-boundary")
-        lower, take = 0, []
-        for b in sorted(boundary, key=lambda r: r["stratum"]):
-            take.append((F.col("stratum") == b["stratum"]) & (F.col("_rank") <= F.lit(lower + need[b["stratum"]])))
-            lower += b["n"]
+    ranked = exact_rank(edge, [F.col("stratum"), *order], rank_col="_rank", name="split-boundary")
+    lower, take = 0, []
+    for b in sorted(boundary, key=lambda r: r["stratum"]):
+        take.append((F.col("stratum") == b["stratum"]) & (F.col("_rank") <= F.lit(lower + need[b["stratum"]])))
+        lower += b["n"]
     decided = ranked.withColumn("candidate", any_of(take)).drop("_rank")
     return settled.unionByName(decided).drop("_bucket"), strata
 
@@ -187,11 +153,12 @@ def return_unseen(marked: DataFrame, user: str = "user_id", movie: str = "movie_
 
     Adds ``user_seen``, ``movie_seen`` (null for non-candidates) and ``split``.
     Only candidates (about a tenth of the rows) are joined against the
-    distinct keys of the rest.
+    distinct keys of the rest.  Those are written first: Spark splits the rows
+    of a hot movie only when the other side of the join is a plain scan.
     """
     rest = marked.filter(~F.col("candidate"))
-    seen_users = rest.select(user).distinct().withColumn("user_seen", F.lit(True))
-    seen_movies = rest.select(movie).distinct().withColumn("movie_seen", F.lit(True))
+    seen_users = materialize(rest.select(user).distinct().withColumn("user_seen", F.lit(True)), "seen-users")
+    seen_movies = materialize(rest.select(movie).distinct().withColumn("movie_seen", F.lit(True)), "seen-movies")
     cands = (marked.filter(F.col("candidate"))
              .join(seen_users, user, "left").join(seen_movies, movie, "left")
              .withColumn("user_seen", F.coalesce("user_seen", F.lit(False)))
@@ -207,15 +174,3 @@ def return_unseen(marked: DataFrame, user: str = "user_id", movie: str = "movie_
 def hash_rows(df: DataFrame, seed: str = HOLDOUT_SEED, hash_col: str = "_h") -> DataFrame:
     """Add the split hash of each row ('seed|user_id|movie_id|ts')."""
     return df.withColumn(hash_col, split_hash("user_id", "movie_id", "ts", seed=seed))
-
-
-def stratified_holdout(hashed: DataFrame, hash_col: str = "_h") -> tuple[DataFrame, Strata]:
-    """Mark every row with stratum, candidate, user_seen, movie_seen and split (lazily).
-
-    ``hashed`` needs user_id, movie_id, rating and the split hash column
-    (see ``hash_rows``; another seed draws an independent split, as used for
-    inner tuning splits).  It should be a materialized table: it is read once
-    to count and again to mark.
-    """
-    marked, strata = mark_candidates(hashed, hash_col)
-    return return_unseen(marked.drop(hash_col)), strata

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import HOLDOUT_SEED
 from reelscore.operators.cleaning import RATING_COLUMNS, clean_catalogue, enrich_ratings, validate_ratings
-from reelscore.operators.materialize import materialize, spread_over_cores
+from reelscore.operators.materialize import materialize
 from reelscore.operators.splitting import Strata, hash_rows, mark_candidates, return_unseen
-from reelscore.sources.tables import MOVIES, RATINGS, read_table
+from reelscore.sources.tables import MOVIES, RATINGS, input_state, read_table
 
 ENRICHED_COLUMNS = [*RATING_COLUMNS, "title", "genres"]
 
@@ -49,36 +49,30 @@ _MEMO: dict[tuple, object] = {}
 
 
 def remember(spark: SparkSession, key: tuple, build):
-    """Build a result once per session and key; later calls reuse the materialized tables."""
-    full = (spark.sparkContext.applicationId, *key)
+    """Build a result once per session, key and state of the input; later calls reuse the materialized tables.
+
+    ``key`` ends with the input folder; when a rating or catalogue file there is replaced, the result is built anew.
+    """
+    full = (spark.sparkContext.applicationId, *key, input_state(spark, key[-1]))
     if full not in _MEMO:
         _MEMO[full] = build()
     return _MEMO[full]
 
 
-def forget_all() -> None:
-    """Drop the session memo, e.g. after the input tables were replaced."""
-    _MEMO.clear()
-
-
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_ratings(read_table(spark, data_dir, RATINGS))[0]
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_catalogue(read_table(spark, data_dir, MOVIES))
+    """The cleaned catalogue, written once: joins to a plain scan can split the ratings of a hot movie."""
+    return remember(spark, ("catalogue", data_dir), lambda: materialize(
+        clean_catalogue(read_table(spark, data_dir, MOVIES)), "catalogue"))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ratings(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
 
 
-def split_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings of ``data_dir``, spread over all cores if the rating scan cannot use them."""
-    scan_partitions = read_table(spark, data_dir, RATINGS).rdd.getNumPartitions()
-    return spread_over_cores(valid_ratings(spark, data_dir), scan_partitions, "user_id", "movie_id", "ts")
-
-
 def attach_catalogue(catalogue_rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step adding title and genres to marked split rows (a left join, one catalogue row per id)."""
     def attach(rows: DataFrame) -> DataFrame:
@@ -91,33 +85,21 @@ def split_rows(df: DataFrame, seed: str = HOLDOUT_SEED, name: str = "holdout",
                finish: Callable[[DataFrame], DataFrame] | None = None) -> Holdout:
     """Split a rating frame: user_id, movie_id, rating, ts and any columns to carry along.
 
-    The input is written once with its split hash, because the split reads
-    it several times (count, bucket counts, marking); the marked rows are
-    cached only until the final table is written.  ``finish`` (optional)
-    adds columns to the marked rows just before that write: the split itself
-    needs only the four rating columns, so wide columns such as the
-    catalogue's title and genres are best attached there instead of being
-    carried through every pass.
+    The split reads its input a few times (bucket counts, marking), always
+    only the columns given here.  ``finish`` (optional) adds columns to the
+    marked rows just before the final write, so wide ones such as the
+    catalogue's title and genres need not pass through the split.
     """
-    base = materialize(hash_rows(df, seed=seed), f"{name}-input")
-    marked, strata = mark_candidates(base, "_h")
-    marked = marked.drop("_h").persist()
-    marked.count()  # fill the cache once; the return step then reads it four times
-    try:
-        out = return_unseen(marked)
-        if finish is not None:
-            out = finish(out)
-        # Laid out by split: train and validation readers each prune to their own folder.
-        written = materialize(out, name, partition_by=["split"])
-    finally:
-        marked.unpersist()
-    return Holdout(rows=written, strata=strata)
+    marked, strata = mark_candidates(hash_rows(df, seed=seed), "_h")
+    out = return_unseen(materialize(marked.drop("_h"), f"{name}-marked"))
+    # Laid out by split: train and validation readers each prune to their own folder.
+    return Holdout(rows=materialize(finish(out) if finish else out, name, partition_by=["split"]), strata=strata)
 
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The outer holdout of ``data_dir``, built once per session."""
     return remember(spark, ("holdout", data_dir), lambda: split_rows(
-        split_input(spark, data_dir), finish=attach_catalogue(catalogue(spark, data_dir))))
+        valid_ratings(spark, data_dir), finish=attach_catalogue(catalogue(spark, data_dir))))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

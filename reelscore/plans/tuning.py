@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import RATING_SCALE
 from reelscore.operators.cleaning import RATING_COLUMNS, enrich_ratings
 from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
-from reelscore.operators.evaluation import rmse_expr
 from reelscore.operators.snapshots import write_snapshot
 from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, holdout, remember, split_rows
 from reelscore.plans.models import best_slot, evaluation, score_rows, sweep_rmse
@@ -29,7 +28,7 @@ def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick lambda on an inner split of train, refit on all train, report the outer validation RMSE."""
+    """Pick lambda on an inner split of train, fit all of train with it, report the outer validation RMSE."""
     def build():
         outer = holdout(spark, data_dir)
         # Train rows carry the catalogue's title and genres; the inner split works on the
@@ -40,10 +39,9 @@ def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         sweep = sweep_rmse(score_rows(inner_fit, inner.validation), LAMBDA_GRID)
         lam = LAMBDA_GRID[best_slot(sweep)]
         inner_rmse = dict(sweep)[lam]
-        refit = fit_effects(outer.train, (lam,), name="inner-refit")
-        scored = refit.attach(with_model_keys(outer.validation))
-        return scored.agg(F.lit(lam).alias("lam"), F.lit(inner_rmse).cast("double").alias("inner_rmse"),
-                          rmse_expr(F.col("rating"), refit.predictions(0)).alias("rmse"))
+        # The outer evaluation has fitted all of train at every lambda already.
+        rmse = dict(evaluation(spark, data_dir).sweep)[lam]
+        return spark.createDataFrame([(lam, inner_rmse, rmse)], "lam double, inner_rmse double, rmse double")
     return remember(spark, ("inner_split_tuning", data_dir), build)
 
 

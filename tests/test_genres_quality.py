@@ -160,3 +160,14 @@ def test_pivot_columns_and_no_genres_at_all(spark):
     assert sorted(map(tuple, wide.collect()), key=str) == [("rating|War", 4.0, 1, 1), (None, 1.0, 0, 0)]
     empty = df.filter("genres IS NULL")
     assert [r["flags"] for r in g.multi_hot(empty, g.build_vocabulary(empty)).collect()] == [[]]
+
+
+def test_stored_order_follows_part_numbers(spark, tmp_work):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pathlib import Path
+    folder = Path(tmp_work) / "parts"
+    folder.mkdir()
+    for part, ts in ((99999, 10), (100000, 5)):
+        pq.write_table(pa.table({"user_id": [1], "ts": [ts]}), folder / f"part-{part}.parquet")
+    assert [r["ts"] for r in late_rows(with_stored_order(spark.read.parquet(str(folder)))).collect()] == [5]

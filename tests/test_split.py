@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelscore.operators.splitting import (candidate_quota, hash_rows, interpolated_quantiles, mark_candidates,
-                                           prefix_chars)
+from reelscore.operators.splitting import candidate_quota, hash_rows, interpolated_quantiles, mark_candidates
 from reelscore.plans.holdout import split_rows
 
 
@@ -22,10 +21,6 @@ def test_interpolated_quantiles_match_linear_rule():
     assert interpolated_quantiles([(1.0, 1), (2.0, 2), (4.0, 1)]) == [1.0, 1.75, 2.0, 2.5, 4.0]
 
 
-def test_prefix_length_grows_with_rows():
-    assert prefix_chars(1000) == 2 and prefix_chars(10**9) == 4 and prefix_chars(10**13) == 5
-
-
 def test_strata_of_1_10_and_11_rows_give_1_1_and_2_candidates(spark):
     data = [(u, 1, 1.0, u, "a (2000)", "Drama") for u in range(1)]
     data += [(100 + u, 1, 3.0, u, "a (2000)", "Drama") for u in range(10)]
@@ -91,3 +86,37 @@ def test_row_range_matches_row_numbers(spark, data_root):
     # identical rows may swap positions, so compare rows without pos and the positions separately
     assert normalized(r[1:] for r in got) == normalized(r[1:] for r in expected)
     assert sorted(r[0] for r in got) == list(range(1001, 1251))
+
+
+def test_replaced_ratings_give_a_new_split(spark, data_root, tmp_work):
+    from reelscore.plans.holdout import holdout_split
+    data_dir = f"{tmp_work}/replaced"
+    spark.read.parquet(f"{data_root}/sf0.001/movies.parquet").write.parquet(f"{data_dir}/movies.parquet")
+    for rows in (1000, 2000):
+        data = [(u % 50, u % 9, 4.0, u, None, None) for u in range(rows)]
+        _rows(spark, data).drop("title", "genres").write.mode("overwrite").parquet(f"{data_dir}/ratings.parquet")
+        assert holdout_split(spark, data_dir).count() == rows
+
+
+def test_joins_split_a_hot_movie(spark):
+    from reelscore.operators.cleaning import clean_catalogue, enrich_ratings
+    from reelscore.operators.materialize import materialize
+    from reelscore.operators.profiling import with_group_mean_bin
+    from reelscore.operators.splitting import return_unseen
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        ids = F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id") % 999)
+        rows = materialize(spark.range(0, 80000, 1, 8).select(ids.alias("user_id"), ids.alias("movie_id"), (F.col("id") % 5 + 0.0).alias(
+            "rating"), F.col("id").alias("ts"), (F.col("id") % 2 == 0).alias("candidate")), "hot")
+        movies = materialize(clean_catalogue(rows.selectExpr("movie_id", "'a' AS title", "'b' AS genres")), "hot-movies")
+        for joined in (enrich_ratings(rows, movies), with_group_mean_bin(rows, "user_id"), return_unseen(rows)):
+            assert len(joined.collect()) == 80000
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
