@@ -19,13 +19,6 @@ def rmse_expr(truth: Column, prediction: Column) -> Column:
     return F.when(F.count(prediction) == F.count(F.lit(1)), F.sqrt(F.avg(sq)))
 
 
-def rmse_table(df: DataFrame, predictions: dict[str, Column], truth: str = "rating") -> dict[str, float | None]:
-    """Score several prediction columns in one aggregation; returns name -> rmse plus 'n'."""
-    aggs = [rmse_expr(F.col(truth), p).alias(name) for name, p in predictions.items()]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    return row.asDict()
-
-
 @dataclass(frozen=True)
 class LinearFit:
     """rating = intercept + sum(slope_j * x_j), the ids taken as plain numbers."""
@@ -41,11 +34,6 @@ class LinearFit:
         return out
 
 
-def fit_least_squares(train: DataFrame, target: str, features: list[str]) -> LinearFit:
-    """Ordinary least squares of ``target`` on ``features`` (see ``fit_nested_least_squares``)."""
-    return fit_nested_least_squares(train, target, [features])[0]
-
-
 def fit_nested_least_squares(train: DataFrame, target: str, feature_sets: list[list[str]]) -> list[LinearFit]:
     """Ordinary least squares with an intercept and no penalty, from distributed moments.
 

@@ -1,10 +1,11 @@
 """Load-side jobs: validate, clean, enrich, parse uploads, open archives, merge batches, export.
 
-Every job takes ``(spark, data_dir)`` and returns its result as a lazy
-DataFrame.  Jobs that persist tables take an optional ``out_dir``; when it is
-given, the tables named in the docstring are written there as new snapshot
-versions (see ``reelscore.operators.snapshots``), so a rerun replaces what a
-reader sees and never appends.
+Every job takes ``(spark, data_dir)`` and returns its result as a DataFrame.
+Jobs that keep tables write those named in their docstring to ``out_dir`` or,
+without one, to a folder of the shared work folder, and return the rows as
+read back.  Each run adds a snapshot version (see
+``reelscore.operators.snapshots``), so a rerun replaces what a reader sees
+and never appends.
 """
 
 from __future__ import annotations
@@ -15,24 +16,21 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import RATING_SCALE, rating_text
 from reelscore.operators import cleaning
 from reelscore.operators.materialize import materialize
-from reelscore.operators.snapshots import write_snapshot
+from reelscore.operators.snapshots import read_current, save_table, tables_dir
 from reelscore.sources import archives as zips
 from reelscore.sources import lines as text
 from reelscore.sources.tables import ARCHIVES, MOVIE_LINES, MOVIES, RATING_LINES, RATINGS, read_table
 from reelscore.plans.holdout import catalogue, valid_ratings
 
 
-def _write(tables: dict[str, DataFrame], out_dir: str | None) -> None:
-    if out_dir:
-        for name, df in tables.items():
-            write_snapshot(df, f"{out_dir.rstrip('/')}/{name}")
+def _save(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    return {name: save_table(df, f"{folder}/{name}") for name, df in tables.items()}
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings a model can use (rating on the half-star scale); writes ``valid`` and ``quarantine``."""
     valid, quarantine = cleaning.validate_ratings(read_table(spark, data_dir, RATINGS))
-    _write({"valid": valid, "quarantine": quarantine}, out_dir)
-    return valid
+    return _save({"valid": valid, "quarantine": quarantine}, tables_dir(spark, "validate-ratings", data_dir, out_dir))["valid"]
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +46,7 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per distinct valid rating row; writes ``ratings_deduped``."""
     out = cleaning.dedupe_ratings(valid_ratings(spark, data_dir))
-    _write({"ratings_deduped": out}, out_dir)
-    return out
+    return save_table(out, f"{tables_dir(spark, 'dedupe-ratings', data_dir, out_dir)}/ratings_deduped")
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +57,20 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of the uploaded rating lines; writes ``ratings`` and the ``rejected`` quarantine."""
     parsed, rejected = text.parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
-    _write({"ratings": parsed, "rejected": rejected}, out_dir)
-    return parsed
+    return _save({"ratings": parsed, "rejected": rejected}, tables_dir(spark, "rating-lines", data_dir, out_dir))["ratings"]
 
 
 def parse_movie_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of the uploaded catalogue lines; writes ``movies`` and the ``rejected`` quarantine."""
     parsed, rejected = text.parse_movie_lines(read_table(spark, data_dir, MOVIE_LINES))
-    _write({"movies": parsed, "rejected": rejected}, out_dir)
-    return parsed
+    return _save({"movies": parsed, "rejected": rejected}, tables_dir(spark, "movie-lines", data_dir, out_dir))["movies"]
 
 
 def archive_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines of every ratings/movies member of every archive; writes ``lines`` and ``quarantine``."""
-    lines, quarantine = zips.archive_lines(zips.extract_archives(read_table(spark, data_dir, ARCHIVES)))
-    _write({"lines": lines, "quarantine": quarantine}, out_dir)
-    return lines
+    extracted = materialize(zips.extract_archives(read_table(spark, data_dir, ARCHIVES)), "extracted")
+    lines, quarantine = zips.archive_lines(extracted)
+    return _save({"lines": lines, "quarantine": quarantine}, tables_dir(spark, "archive-lines", data_dir, out_dir))["lines"]
 
 
 def ingest_archive_table(archives: DataFrame, out_dir: str | None = None, name: str = "ingest") -> dict[str, DataFrame]:
@@ -83,7 +78,8 @@ def ingest_archive_table(archives: DataFrame, out_dir: str | None = None, name:
 
     Returns ``report`` (one row per archive), ``ratings`` and ``movies``
     (parsed rows with path, member and line_no), ``rejected`` lines and
-    ``unreadable`` archives and members.  The extraction runs once and is
+    ``unreadable`` archives and members; all but the report are kept in
+    ``out_dir`` if it is given.  The extraction runs once and is
     materialized, since all five outputs read it.
     """
     extracted = materialize(zips.extract_archives(archives), f"{name}-extracted")
@@ -91,7 +87,10 @@ def ingest_archive_table(archives: DataFrame, out_dir: str | None = None, name:
     keys = ("path", "member", "line_no")
     ratings, bad_ratings = text.parse_rating_lines(lines.filter(F.col("kind") == "ratings"), keys)
     movies, bad_movies = text.parse_movie_lines(lines.filter(F.col("kind") == "movies"), keys)
-    rejected = bad_ratings.unionByName(bad_movies)
+    out = {"ratings": ratings, "movies": movies, "rejected": bad_ratings.unionByName(bad_movies), "unreadable": quarantine}
+    if out_dir:
+        out = _save(out, out_dir.rstrip("/"))
+    ratings, movies, rejected, quarantine = out.values()
     tallies = (ratings.select("path", F.lit(1).alias("r"), F.lit(0).alias("m"), F.lit(0).alias("x"))
                .unionByName(movies.select("path", F.lit(0).alias("r"), F.lit(1).alias("m"), F.lit(0).alias("x")))
                .unionByName(rejected.select("path", F.lit(0).alias("r"), F.lit(0).alias("m"), F.lit(1).alias("x")))
@@ -104,14 +103,13 @@ def ingest_archive_table(archives: DataFrame, out_dir: str | None = None, name:
                       F.when(F.col("broken"), "unreadable").otherwise("ok").alias("status"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ("rating_rows", "movie_rows", "rejected_lines")]))
-    out = {"report": report, "ratings": ratings, "movies": movies, "rejected": rejected, "unreadable": quarantine}
-    _write({k: v for k, v in out.items() if k != "report"}, out_dir)
-    return out
+    return {"report": report} | out
 
 
 def ingest_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole upload job over the archives table; returns the per-archive report."""
-    return ingest_archive_table(read_table(spark, data_dir, ARCHIVES), out_dir)["report"]
+    """Whole upload job over the archives table: keeps its tables and returns the per-archive report."""
+    folder = tables_dir(spark, "ingest-archives", data_dir, out_dir)
+    return ingest_archive_table(read_table(spark, data_dir, ARCHIVES), folder)["report"]
 
 
 def export_lines(valid: DataFrame) -> DataFrame:
@@ -123,10 +121,8 @@ def export_lines(valid: DataFrame) -> DataFrame:
 
 def export_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The valid ratings as text lines that parse back to the same rows; written as text files."""
-    out = export_lines(valid_ratings(spark, data_dir))
-    if out_dir:
-        write_snapshot(out, f"{out_dir.rstrip('/')}/rating_lines", fmt="text")
-    return out
+    folder = tables_dir(spark, "export", data_dir, out_dir)
+    return save_table(export_lines(valid_ratings(spark, data_dir)), f"{folder}/rating_lines", fmt="text")
 
 
 def merge_ratings(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -155,8 +151,12 @@ def merge_rating_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = valid_ratings(spark, data_dir)
     parsed, _ = text.parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
     merged = merge_ratings(target, parsed.filter(F.col("rating").isin(*RATING_SCALE)))
-    _write({"current_ratings": merged}, out_dir)
-    return merged
+    return save_table(merged, f"{tables_dir(spark, 'merge-ratings', data_dir, out_dir)}/current_ratings")
+
+
+def upsert_ratings(table_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a further batch of valid ratings into a saved ``current_ratings`` table and return the new version."""
+    return save_table(merge_ratings(read_current(batch.sparkSession, table_dir), batch), table_dir)
 
 
 def merge_catalogue(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -177,8 +177,12 @@ def merge_catalogue_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The cleaned catalogue upserted with the uploaded catalogue lines; writes ``catalogue``."""
     parsed, _ = text.parse_movie_lines(read_table(spark, data_dir, MOVIE_LINES))
     merged = merge_catalogue(cleaning.clean_catalogue(read_table(spark, data_dir, MOVIES)), parsed)
-    _write({"catalogue": merged}, out_dir)
-    return merged
+    return save_table(merged, f"{tables_dir(spark, 'merge-catalogue', data_dir, out_dir)}/catalogue")
+
+
+def upsert_catalogue(table_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a further batch of parsed catalogue lines into a saved ``catalogue`` table and return the new version."""
+    return save_table(merge_catalogue(read_current(batch.sparkSession, table_dir), batch), table_dir)
 
 
 # Reference SQL (DuckDB dialect) over views named after the tables.

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import round_to_grid
-from reelscore.operators.effects import LAMBDA_GRID, EffectsFit, fit_effects, with_model_keys
+from reelscore.operators.effects import LAMBDA_GRID, STAGE_KEYS, EffectsFit, fit_effects, with_model_keys
 from reelscore.operators.evaluation import LinearFit, fit_nested_least_squares, rmse_expr
 from reelscore.operators.materialize import materialize
+from reelscore.operators.snapshots import read_current, save_table, tables_dir
 from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, Holdout, holdout, remember
+from reelscore.sources.tables import input_state
 
 LEADERBOARD = (
     (1, "Global Average", "global"),
@@ -171,9 +174,40 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four shrunken offset tables at the best lambda, plus the 'mean' row."""
+    """The four shrunken offset tables at the best lambda, plus the 'mean' row; kept as the saved model."""
+    return save_model(spark, data_dir).drop("lam")
+
+
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{tables_dir(spark, 'final-model', data_dir)}/{input_state(spark, data_dir)}"
+
+
+def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the final model: (stage, key, n, effect, lam), the mean among the stages."""
     ev = evaluation(spark, data_dir)
-    return ev.fit.tables(ev.best_slot)
+    return save_table(ev.fit.tables(ev.best_slot).withColumn("lam", F.lit(ev.best_lambda)), _model_dir(spark, data_dir))
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model saved for the tables as they are now; fitted and saved first where there is none."""
+    try:
+        return read_current(spark, _model_dir(spark, data_dir))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return save_model(spark, data_dir)
+
+
+def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (with movie_id, user_id, year and drama) and their ``prediction``; null if any offset is missing."""
+    prediction = F.lit(model.filter("stage = 'mean'").first()["effect"])
+    for stage, key in STAGE_KEYS.items():
+        offsets = model.filter(F.col("stage") == stage).select(
+            F.col("key").cast(rows.schema[key].dataType).alias("_key"), F.col("effect").alias(f"_{stage}"))
+        same = F.col(key).eqNullSafe(F.col("_key")) if stage == "year" else F.col(key) == F.col("_key")
+        rows = rows.join(offsets, same, "left").drop("_key")
+        prediction = prediction + F.col(f"_{stage}")
+    return rows.withColumn("prediction", prediction).drop(*[f"_{stage}" for stage in STAGE_KEYS])
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +216,14 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.scored.select("user_id", "movie_id", "rating", "ts", F.col("pred")[ev.best_slot].alias("prediction"))
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine compared predictors with their validation RMSE, in fixed order."""
+def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nine compared predictors with their validation RMSE, in fixed order; writes ``leaderboard``."""
     ev = evaluation(spark, data_dir)
     preds = ev.prediction_columns()
     wide = ev.scored.agg(*[rmse_expr(F.col("rating"), preds[key]).alias(key) for _, _, key in LEADERBOARD])
     rows = ", ".join(f"{step}, '{method}', {key}" for step, method, key in LEADERBOARD)
-    return wide.selectExpr(f"stack({len(LEADERBOARD)}, {rows}) AS (step, method, rmse)")
+    return save_table(wide.selectExpr(f"stack({len(LEADERBOARD)}, {rows}) AS (step, method, rmse)"),
+                      f"{tables_dir(spark, 'leaderboard', data_dir, out_dir)}/leaderboard")
 
 
 # Reference SQL (DuckDB dialect) over views ``ratings`` and ``movies``: the

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import RATING_SCALE
 from reelscore.operators.cleaning import RATING_COLUMNS, enrich_ratings
 from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
-from reelscore.operators.snapshots import write_snapshot
+from reelscore.operators.snapshots import save_table, tables_dir
 from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, holdout, remember, split_rows
-from reelscore.plans.models import best_slot, evaluation, score_rows, sweep_rmse
+from reelscore.plans.models import best_slot, evaluation, saved_model, score_rows, score_with_model, sweep_rmse
 from reelscore.sources.lines import parse_rating_lines
 from reelscore.sources.tables import RATING_LINES, read_table
 
@@ -19,12 +19,10 @@ INNER_SEED = "2"
 
 def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score parsed upload lines with the saved final model; unknown users or movies stay unscored."""
-    ev = evaluation(spark, data_dir)
     parsed, _ = parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
     rows = with_model_keys(parsed.join(catalogue(spark, data_dir), "movie_id", "left"))
-    scored = ev.fit.attach(rows)
-    return scored.select("file", "line_no", "user_id", "movie_id", "rating",
-                         ev.fit.predictions(ev.best_slot).alias("prediction"))
+    return score_with_model(saved_model(spark, data_dir), rows).select(
+        "file", "line_no", "user_id", "movie_id", "rating", "prediction")
 
 
 def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +49,14 @@ def effect_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     The offsets form one ordered chain over all rows, so appended rows change
     every stage; the refresh refits the chain over the union (one pass per
     stage, like the original fit) and writes the new tables as the next
-    version of the saved model in ``out_dir/effects``.
+    version of the table ``effects``.
     """
     ev = evaluation(spark, data_dir)
     parsed, _ = parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
     new_rows = enrich_ratings(parsed.filter(F.col("rating").isin(*RATING_SCALE)), catalogue(spark, data_dir))
     combined = holdout(spark, data_dir).train.unionByName(new_rows.select(*ENRICHED_COLUMNS))
     refit = fit_effects(combined, (ev.best_lambda,), name="refresh")
-    tables = refit.tables(0)
-    if out_dir:
-        write_snapshot(tables, f"{out_dir.rstrip('/')}/effects")
-    return tables
+    return save_table(refit.tables(0), f"{tables_dir(spark, 'model-refresh', data_dir, out_dir)}/effects")
 
 
 def _score_new_ratings_sql() -> str:
