@@ -9,6 +9,7 @@ lost executor never takes a materialized result with it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,12 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
     return width
 
 
+def refuse_local_folder(master: str, folder: str) -> None:
+    """Raise an error if a cluster's intermediate tables would lie in a folder that only one machine sees."""
+    if not re.fullmatch(r"local(\[.*\])?", master) and re.match(r"file:|/", folder):
+        raise ValueError(f"set spark.checkpoint.dir to storage that all executors share; {folder} is local to the driver")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-internal tables.
 
@@ -61,7 +68,7 @@ def work_dir(spark: SparkSession) -> str:
     ``setCheckpointDir``).  Only when neither is set does the library name one
     itself: a folder under the session's table warehouse, the other location
     a deployment points at shared storage, which then also becomes the
-    checkpoint folder.
+    checkpoint folder.  On a cluster that folder must not be local to a machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -70,6 +77,7 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    refuse_local_folder(spark.sparkContext.master, warehouse)
     fallback = f"{warehouse}/_reelscore_work"
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

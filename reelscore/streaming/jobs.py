@@ -7,12 +7,11 @@ output exactly once across stops and restarts:
 * ``ingest_rating_files`` writes through Spark's file sink, whose metadata
   log commits each micro-batch atomically; readers of the sink folder never
   see a half-written or repeated batch.
-* ``latest_ratings_stream`` and ``movie_stats_stream`` keep their running
-  result in the state store (a streaming aggregation without a watermark, so
-  late rows are never dropped) and append each batch's changed rows, tagged
-  with the batch id, to a change-log table.  A replayed batch rewrites the
-  same rows under the same id, so the readers below, which take the newest
-  batch per key and ignore exact repeats, see every change once.
+* ``latest_ratings_stream`` and ``movie_stats_stream`` keep no running state:
+  each batch appends one row per key, tagged with the batch number, to a
+  change table.  Reading it drops repeats of a replayed batch, then takes the
+  newest rating or adds up the counts.  A table belongs to one checkpoint;
+  another one, whose batch numbers would clash, is refused.
 * ``archive_stream`` runs the archive ingest job on each micro-batch of
   archives and appends its tables, tagged with the batch id, the same way.
 
@@ -23,11 +22,13 @@ it; pass ``processing_time`` for an always-on query.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscore.functions.columns import is_valid_rating
+from reelscore.operators.cleaning import latest_ratings
 from reelscore.sources import lines as text
 
 RATING_LINE_SCHEMA = "file string, line_no long, line string"
@@ -76,46 +77,48 @@ def read_ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
 
 
-def _append_changes(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
-    return write
+def _append_changes(stream: DataFrame, summarize, table: str, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    """Append ``summarize(batch)`` to ``table`` for every batch; refuses a table that another checkpoint has written."""
+    try:
+        owner = stream.sparkSession.read.parquet(table).select("checkpoint").first()
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        owner = None
+    if owner and owner["checkpoint"] != checkpoint:
+        raise ValueError(f"{table} belongs to the stream with checkpoint {owner['checkpoint']}")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tags = {"batch_id": F.lit(batch_id).cast("long"), "checkpoint": F.lit(checkpoint)}
+        summarize(batch).withColumns(tags).write.mode("append").parquet(table)
 
-def _newest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    newest = F.max(F.struct("batch_id", *values))
-    return changes.groupBy(*keys).agg(newest.alias("k")).select(*keys, *[F.col(f"k.{v}").alias(v) for v in values])
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
 def latest_ratings_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
                           max_files: int | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep each (user, movie)'s current rating as ratings stream in, late ones included."""
     stream = _read(spark, landing, RATING_SCHEMA, max_files).filter(is_valid_rating("rating"))
-    newest = F.max(F.struct(F.col("ts").isNotNull().alias("has_ts"), "ts", "rating"))
-    current = (stream.groupBy("user_id", "movie_id").agg(newest.alias("k"))
-               .select("user_id", "movie_id", F.col("k.rating").alias("rating"), F.col("k.ts").alias("ts")))
-    writer = current.writeStream.outputMode("update").foreachBatch(_append_changes(changes))
-    return _start(writer, checkpoint, processing_time)
+    return _append_changes(stream, latest_ratings, changes, checkpoint, processing_time)
 
 
 def read_latest_ratings(spark: SparkSession, changes: str) -> DataFrame:
-    """The current-rating table: the newest change per (user_id, movie_id)."""
-    return _newest_per_key(spark.read.parquet(changes), ["user_id", "movie_id"], ["rating", "ts"])
+    """The current-rating table: the newest rating per (user_id, movie_id) of all batches."""
+    return latest_ratings(spark.read.parquet(changes))
 
 
 def movie_stats_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
                        max_files: int | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep per-movie counts and rating sums of valid ratings up to date as they stream in."""
     stream = _read(spark, landing, RATING_SCHEMA, max_files).filter(is_valid_rating("rating"))
-    stats = stream.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    writer = stats.writeStream.outputMode("update").foreachBatch(_append_changes(changes))
-    return _start(writer, checkpoint, processing_time)
+    return _append_changes(stream, lambda batch: batch.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total")), changes, checkpoint, processing_time)
 
 
 def read_movie_stats(spark: SparkSession, changes: str) -> DataFrame:
-    """The per-movie table: newest count and sum per movie, with the mean."""
-    current = _newest_per_key(spark.read.parquet(changes), ["movie_id"], ["n", "total"])
-    return current.select("movie_id", F.col("n").cast("long").alias("n"), (F.col("total") / F.col("n")).alias("mean_rating"))
+    """The per-movie table: count and mean over all batches, each counted once."""
+    batches = spark.read.parquet(changes).dropDuplicates(["batch_id", "movie_id"])
+    return batches.groupBy("movie_id").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
 
 
 def archive_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,

@@ -1,8 +1,10 @@
-"""Shuffle sizing for the input volume."""
+"""Shuffle sizing for the input volume, and the choice of the work folder."""
 
 from __future__ import annotations
 
-from reelscore.session import SHUFFLE_PARTITION_BYTES, size_shuffles
+import pytest
+
+from reelscore.session import SHUFFLE_PARTITION_BYTES, refuse_local_folder, size_shuffles
 
 
 def test_shuffle_width_follows_input_size(spark):
@@ -17,3 +19,10 @@ def test_shuffle_width_follows_input_size(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    refuse_local_folder("local[8]", "file:/tmp/warehouse")
+    refuse_local_folder("yarn", "hdfs://store/warehouse")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        refuse_local_folder("yarn", "file:/tmp/warehouse")
