@@ -75,3 +75,9 @@ def rating_text(rating: str | Column = "rating") -> Column:
     r = col_of(rating)
     return F.when(r == F.floor(r), F.floor(r).cast("bigint").cast("string")).otherwise(
         F.format_string("%.1f", r))
+
+
+def utc_year(ts: str | Column = "ts") -> Column:
+    """UTC calendar year of epoch seconds, in any session time zone; null outside the years 1 to 9999."""
+    t = col_of(ts)
+    return F.when(t.between(-62135596800, 253402300799), F.year(F.date_from_unix_date(F.floor(t / 86400).cast("int"))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.columns import drama_flag, genre_tokens, round_to_grid
+from reelscore.functions.columns import drama_flag, genre_tokens, round_to_grid, utc_year
 from reelscore.operators.materialize import materialize
 
 
@@ -70,3 +70,15 @@ def ordered_rows(order_cols: list[str]) -> list:
     """Ascending, nulls-first sort columns (strings compare by code point in Spark)."""
     return [F.col(c).asc_nulls_first() for c in order_cols]
 
+
+def user_activity(df: DataFrame) -> DataFrame:
+    """Per user and calendar year of rating: rows, share of the year's rows, mean rating, rows with half stars.
+
+    The few years' totals are joined back; a window would sort a whole year in one task.
+    """
+    half = (F.col("rating") != F.floor("rating")).cast("long")
+    per_user = materialize(df.groupBy("user_id", utc_year("ts").alias("year")).agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean_rating"), F.sum(half).alias("half_stars")), "user-years")
+    totals = per_user.groupBy(F.col("year").alias("_year")).agg(F.sum("n").alias("_total"))
+    return per_user.join(totals, F.col("year").eqNullSafe(F.col("_year"))).select(
+        "user_id", "year", "n", (F.col("n") / F.col("_total")).alias("share"), "mean_rating", "half_stars")

@@ -11,15 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.functions.columns import round_to_grid
+from reelscore.functions.columns import genre_tokens, round_to_grid
 from reelscore.operators.effects import LAMBDA_GRID, STAGE_KEYS, EffectsFit, fit_effects, with_model_keys
 from reelscore.operators.evaluation import LinearFit, fit_nested_least_squares, rmse_expr
 from reelscore.operators.materialize import materialize
 from reelscore.operators.snapshots import read_current, save_table, tables_dir
-from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, Holdout, holdout, remember
+from reelscore.plans.holdout import HOLDOUT_SPLIT_CTE, Holdout, catalogue, holdout, remember
 from reelscore.sources.tables import input_state
 
 LEADERBOARD = (
@@ -216,6 +216,27 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.scored.select("user_id", "movie_id", "rating", "ts", F.col("pred")[ev.best_slot].alias("prediction"))
 
 
+def model_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the final model errs: by rating given, by genre, and by how often movie and user were rated in train."""
+    ev = evaluation(spark, data_dir)
+
+    def magnitude(n: str) -> Column:  # the largest power of ten not above n, as text
+        return F.concat(F.lit("1"), F.repeat(F.lit("0"), F.length(F.col(n).cast("string")) - 1))
+
+    def part(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("slice"), value.alias("value"))
+
+    rows = (predict_ratings(spark, data_dir).join(catalogue(spark, data_dir), "movie_id", "left")
+            .join(ev.fit.movie.select("movie_id", F.col("n").alias("movie_n")), "movie_id", "left")
+            .join(ev.fit.user.select("user_id", F.col("n").alias("user_n")), "user_id", "left"))
+    tokens = F.coalesce(genre_tokens("genres"), F.array(F.lit(None).cast("string")))
+    parts = F.concat(F.array(part("rating", F.format_string("%.1f", "rating")), part("movie", magnitude("movie_n")),
+                             part("user", magnitude("user_n"))), F.transform(tokens, lambda t: part("genre", t)))
+    return (rows.select("rating", "prediction", F.explode(parts).alias("p")).groupBy("p.slice", "p.value")
+            .agg(F.count("*").alias("n"), rmse_expr(F.col("rating"), F.col("prediction")).alias("rmse"),
+                 F.avg(F.col("prediction") - F.col("rating")).alias("bias")))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The nine compared predictors with their validation RMSE, in fixed order; writes ``leaderboard``."""
     ev = evaluation(spark, data_dir)
@@ -325,3 +346,15 @@ UNION ALL SELECT 7, 'Movie, User, Year and Drama Effect Model', (SELECT {_rmse_s
 UNION ALL SELECT 8, 'Regularized Model', (SELECT {_rmse_sql('prediction')} FROM final_pred)
 UNION ALL SELECT 9, 'Final Model', (SELECT {_rmse_sql('round_even(prediction * 2, 0) / 2')} FROM final_pred)
 """
+MODEL_ERROR_PROFILE_SQL = EFFECTS_SWEEP_CTE + f""",
+rated AS (
+  SELECT p.rating, p.prediction, c.genres, (SELECT count(*) FROM t WHERE t.movie_id = p.movie_id) AS movie_n,
+         (SELECT count(*) FROM t WHERE t.user_id = p.user_id) AS user_n
+  FROM final_pred p LEFT JOIN catalogue c ON c.movie_id = p.movie_id),
+sliced AS (
+  SELECT 'rating' AS slice, printf('%.1f', rating) AS value, rating, prediction FROM rated
+  UNION ALL SELECT 'genre', unnest(coalesce(string_split(genres, '|'), [NULL])), rating, prediction FROM rated
+  UNION ALL SELECT 'movie', CAST(CAST(power(10, floor(log10(movie_n))) AS BIGINT) AS VARCHAR), rating, prediction FROM rated
+  UNION ALL SELECT 'user', CAST(CAST(power(10, floor(log10(user_n))) AS BIGINT) AS VARCHAR), rating, prediction FROM rated)
+SELECT slice, value, count(*) AS n, {_rmse_sql('prediction')} AS rmse, avg(prediction - rating) AS bias FROM sliced GROUP BY slice, value
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import title_year
 from reelscore.operators import profiling, quality
 from reelscore.operators.materialize import exact_rank, materialize
-from reelscore.plans.holdout import ENRICHED_COLUMNS, HOLDOUT_SPLIT_CTE, holdout, train_rows
+from reelscore.plans.holdout import ENRICHED_COLUMNS, HOLDOUT_SPLIT_CTE, holdout, train_rows, valid_ratings
 
 # Total order of training rows used for previews and chunked processing.
 ROW_ORDER = ["user_id", "movie_id", "ts", "rating", "title", "genres"]
@@ -54,6 +54,11 @@ def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.user_stats(train_rows(spark, data_dir))
 
 
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings per user and calendar year of rating: how heavy raters and the use of half stars change."""
+    return profiling.user_activity(valid_ratings(spark, data_dir))
+
+
 def train_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users, movies and genre strings, and the mean rating of the training set."""
     return profiling.set_profile(train_rows(spark, data_dir))
@@ -147,6 +152,13 @@ FROM train t JOIN (SELECT user_id, avg(rating) AS m FROM train GROUP BY user_id)
 USER_STATS_SQL = HOLDOUT_SPLIT_CTE + """
 SELECT user_id, count(*) AS n, avg(rating) AS mean_rating, min(ts) AS first_ts, max(ts) AS last_ts,
        count(DISTINCT movie_id) AS movies FROM train GROUP BY user_id"""
+USER_ACTIVITY_PROFILE_SQL = """
+WITH valid AS (
+  SELECT user_id, rating, CASE WHEN ts BETWEEN -62135596800 AND 253402300799
+         THEN year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) END AS year
+  FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+SELECT user_id, year, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY year) AS share, avg(rating) AS mean_rating,
+       count(*) FILTER (rating <> floor(rating)) AS half_stars FROM valid GROUP BY user_id, year"""
 TRAIN_PROFILE_SQL = HOLDOUT_SPLIT_CTE + """
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
        count(DISTINCT coalesce(genres, chr(0) || 'null')) AS n_genre_strings, avg(rating) AS mean_rating FROM train"""
