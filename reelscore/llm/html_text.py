@@ -2,10 +2,11 @@
 
 Every block of a page gets a density: characters outside links per tag.  The
 block whose children have the largest sum of densities is the heart of the
-article.  From it the choice climbs towards the body as long as a block is at
-least as dense as the body itself, and takes in neighbours that are as dense
-and of comparable size.  Elements that never hold article text (navigation,
-forms, scripts) or whose class, id or role says so are left out beforehand.
+article.  On the way from it to the body, each level adds the neighbours that
+belong to the article: those as dense as the body and of comparable size, those
+of the heart's own kind, and the title.  Elements that never hold article text
+(navigation, forms, scripts) or whose class, id or role says so are left out
+beforehand.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ CLOSES_PARAGRAPH = BLOCKS - {"body", "html", "li", "td", "th", "tr", "dd", "dt",
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 MENU_TAGS = 5  # a block with as many tags and no text outside links is a menu, wherever it stands
-COMPARABLE = 0.25  # part of the chosen block's characters that a neighbour needs
+COMPARABLE = 0.25  # part of the heart's characters that a neighbour needs
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that say nothing about what they hold.
+CONTAINERS = frozenset("body center details dialog div fieldset form header html main table td th".split())
 
 _WORDS = re.compile(r"[a-z]+")
 
@@ -45,6 +49,7 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.chars, self.linked, self.tags = [-1], [0], [0], [1]
+        self.kind = [("", "")]  # kind: element and class
         self.pieces: list[tuple[int, str]] = []  # block, text; an edge has the text ""
         self.open: list[tuple[str, int]] = []  # element, its block; -1 for what is left out
         self.links = 0
@@ -64,11 +69,12 @@ class PageBlocks(HTMLParser):
             if tag in ("br", "hr") and block >= 0:
                 self.pieces.append((block, " "))
             return
-        left_out = block < 0 or tag in NOT_TEXT or self._marked(tag, attrs)
-        if left_out:
+        shown = tag in ("html", "body", "main", "article") or all(name != "hidden" for name, _ in attrs)
+        if block < 0 or tag in NOT_TEXT or not shown or self._marked(tag, attrs):
             self.open.append((tag, -1))
         elif tag in BLOCKS:
             self.parent.append(block)
+            self.kind.append((tag, dict(attrs).get("class") or ""))
             for sums, first in ((self.chars, 0), (self.linked, 0), (self.tags, 1)):
                 sums.append(first)
             self.open.append((tag, len(self.parent) - 1))
@@ -83,8 +89,8 @@ class PageBlocks(HTMLParser):
             return False
         if tag == "header":  # of the page; an article's own header is part of it
             return not any(name in ("article", "main") for name, _ in self.open)
-        return any(name in ("class", "id", "role") and not MARKS.isdisjoint(_WORDS.findall((value or "").lower()))
-                   or name == "hidden" for name, value in attrs)
+        return tag == "form" or any(name in ("class", "id", "role") and not MARKS.isdisjoint(_WORDS.findall((value or "").lower()))
+                                    for name, value in attrs)
 
     def _close(self, tags: set[str], limits: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``limits`` stands before it."""
@@ -113,28 +119,62 @@ class PageBlocks(HTMLParser):
 
     def chosen(self) -> set[int]:
         """The blocks that make up the article."""
-        n, parent = len(self.parent), self.parent
+        n, parent, kind, own = len(self.parent), self.parent, self.kind, list(self.chars)
+        titles = [c if k[0] in HEADINGS else 0 for c, k in zip(own, kind, strict=True)]
+        level = [k[0] if k[0] in HEADINGS else "none" for k in kind]  # highest heading in a block
         for i in range(n - 1, 0, -1):  # children come after their parents
-            for sums in (self.chars, self.linked, self.tags):
+            for sums in (self.chars, self.linked, self.tags, titles):
                 sums[parent[i]] += sums[i]
+            level[parent[i]] = min(level[parent[i]], level[i])
         density = [(c - a) / t for c, a, t in zip(self.chars, self.linked, self.tags, strict=True)]
-        total = [0.0] * n
+        total, children = [0.0] * n, [[] for _ in range(n)]
         for i in range(1, n):
             total[parent[i]] += density[i]
-        best = max(range(n), key=lambda i: (max(total[i], density[i]), -i))
-        path = [best]
-        while parent[path[-1]] > 0:
+            children[parent[i]].append(i)
+        heart = max(range(n), key=lambda i: (max(total[i], density[i]), -i))
+        frame = {i for i in range(n) if kind[i][0] in ("", "html", "body")}
+        body = max(frame)
+        # An article without a block of its own is spread over the body; its largest part then stands for it.
+        spread = heart in frame
+        heart = body if spread else heart
+        largest = max(children[heart], key=lambda i: self.chars[i] - self.linked[i], default=heart) if spread else heart
+        paragraphs = sum(self.chars[i] for i in children[heart] if spread and kind[i][0] not in CONTAINERS)
+        size = COMPARABLE * max(self.chars[largest], paragraphs)
+
+        def stands_out(i: int) -> bool:
+            return density[i] >= density[body] and self.chars[i] >= size
+
+        def belongs(i: int, beside: int) -> bool:
+            """Whether a block is part of the article, as is the block ``beside`` it."""
+            if i == beside:
+                return True
+            if self.tags[i] >= MENU_TAGS and self.chars[i] == self.linked[i] > 0:
+                return False
+            if stands_out(i) and (children[i] or not children[beside]):
+                return True
+            if i < beside and level[i] < level[beside] and 2 * titles[i] >= self.chars[i] > self.linked[i]:
+                return True
+            if kind[i][0] in CONTAINERS:
+                return kind[i] == kind[beside] and kind[i][1] != ""
+            return spread or parent[i] not in frame or kind[i][0] == kind[beside][0]
+
+        path = [heart]
+        while parent[path[-1]] >= 0:
             path.append(parent[path[-1]])
-        threshold = density[0]
-        top = next((i for i in reversed(path) if density[i] >= threshold), best)
-        roots = {top} | {i for i in range(1, n) if parent[i] == parent[top] and density[i] >= threshold
-                         and self.chars[i] >= COMPARABLE * self.chars[top]}
-        inside = set()
+        article = max((k for k, i in enumerate(path) if kind[i][0] == "article"), default=0)
+        # Blocks taken whole, and blocks of which only the text outside other blocks is taken.
+        whole = {i for i in children[heart] if belongs(i, largest)} if spread else {path[article]}
+        if spread and whole:  # short plain blocks between its parts
+            first, last = min(whole), max(whole)
+            whole |= {i for i in children[heart] if first < i < last and not children[i]
+                      and self.chars[i] > self.linked[i]}
+        texts = {i for i in path if i == heart or own[i] >= max(size, 1)}
+        for below, above in zip(path[article:], path[article + 1:], strict=False):
+            whole |= {i for i in children[above] if i != below and i not in frame and belongs(i, below)}
         for i in range(n):
-            menu = self.tags[i] >= MENU_TAGS and self.chars[i] == self.linked[i] > 0
-            if (i in roots or parent[i] in inside) and not menu:
-                inside.add(i)
-        return inside
+            if parent[i] in whole:
+                whole.add(i)
+        return whole | texts
 
 
 def main_text(html: str | None) -> str:

@@ -26,6 +26,24 @@ def test_article_text(html, text):
     assert main_text(html) == text
 
 
+STORY = "".join(f"<p>{LONG}</p>" for _ in range(6))
+STORY_TEXT = "\n".join([LONG.strip()] * 6)
+CONSENT = "We and our partners store data on your device. By reading on you agree to this. " * 3
+SIDE = "<div><p>About this site</p><p>Written by many people.</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<html><body>{before}<div><h1>T</h1>{story}</div>{after}</body></html>",
+    "<html><body><div>{before}<div><h1>T</h1>{story}</div>{after}</div></body></html>",
+    "<body><div>Top line</div><div>{before}<div><h1>T</h1><div>{story}</div></div>{after}</div><div>Last line</div>",
+    "<html><body>{before}<h1>T</h1>{story}{after}</body></html>",
+    "{before}<div><h1>T</h1></div><div>{story}</div>{after}",
+])
+def test_boilerplate_without_telling_names(page):
+    html = page.format(before=f"<div>{CONSENT}</div>{SIDE}", story=STORY, after="<div>Copyright 2020 Example Press</div>")
+    assert main_text(html) == f"T\n{STORY_TEXT}"
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "text") == "text"
     assert len(main_text("<p>word word</p>" * 50_000).split("\n")) == 50_000
