@@ -5,8 +5,9 @@ block whose children have the largest sum of densities is the heart of the
 article.  On the way from it to the body, each level adds the neighbours that
 belong to the article: those as dense as the body and of comparable size, those
 of the heart's own kind, and the title.  Elements that never hold article text
-(navigation, forms, scripts) or whose class, id or role says so are left out
-beforehand.
+(navigation, scripts) are left out beforehand.  A form, or a block whose class,
+id or role names another part of the page, counts as less dense, so it is left
+out unless the article itself stands in it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table tbody td tfoot th
     thead tr ul""".split())
-NOT_TEXT = frozenset("""aside button canvas footer form head iframe menu nav noscript object script select style svg
+NOT_TEXT = frozenset("""aside button canvas footer head iframe menu nav noscript object script select style svg
     template textarea title""".split())
 # Words in a class, id or role that mark a part of the page as no part of the article.
 MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
@@ -36,6 +37,8 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 MENU_TAGS = 5  # a block with as many tags and no text outside links is a menu, wherever it stands
 COMPARABLE = 0.25  # part of the heart's characters that a neighbour needs
+MARKED = 0.25  # what the density of a marked block, and of all in it, is multiplied by
+HEAD_PARTS = frozenset("base head html link meta noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that say nothing about what they hold.
 CONTAINERS = frozenset("body center details dialog div fieldset form header html main table td th".split())
@@ -49,7 +52,7 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.chars, self.linked, self.tags = [-1], [0], [0], [1]
-        self.kind = [("", "")]  # kind: element and class
+        self.kind, self.marked, self.weight = [("", "")], [False], [1.0]  # kind: element and class
         self.pieces: list[tuple[int, str]] = []  # block, text; an edge has the text ""
         self.open: list[tuple[str, int]] = []  # element, its block; -1 for what is left out
         self.links = 0
@@ -58,6 +61,8 @@ class PageBlocks(HTMLParser):
         return self.open[-1][1] if self.open else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self._leave_head()
         if tag in CLOSES_PARAGRAPH:
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSED_BY:
@@ -70,11 +75,13 @@ class PageBlocks(HTMLParser):
                 self.pieces.append((block, " "))
             return
         shown = tag in ("html", "body", "main", "article") or all(name != "hidden" for name, _ in attrs)
-        if block < 0 or tag in NOT_TEXT or not shown or self._marked(tag, attrs):
+        if block < 0 or tag in NOT_TEXT or not shown:
             self.open.append((tag, -1))
-        elif tag in BLOCKS:
+        elif (marked := self._marked(tag, attrs)) or tag in BLOCKS:
             self.parent.append(block)
             self.kind.append((tag, dict(attrs).get("class") or ""))
+            self.marked.append(marked)
+            self.weight.append(self.weight[block] * (MARKED if marked else 1))
             for sums, first in ((self.chars, 0), (self.linked, 0), (self.tags, 1)):
                 sums.append(first)
             self.open.append((tag, len(self.parent) - 1))
@@ -92,6 +99,11 @@ class PageBlocks(HTMLParser):
         return tag == "form" or any(name in ("class", "id", "role") and not MARKS.isdisjoint(_WORDS.findall((value or "").lower()))
                                     for name, value in attrs)
 
+    def _leave_head(self) -> None:
+        """The head's end tag may be missing: it ends before the first thing that it cannot hold."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def _close(self, tags: set[str], limits: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``limits`` stands before it."""
         for i in range(len(self.open) - 1, -1, -1):
@@ -110,6 +122,8 @@ class PageBlocks(HTMLParser):
         self._close({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._leave_head()
         block = self._block()
         if block >= 0 and data:
             self.pieces.append((block, data))
@@ -129,9 +143,9 @@ class PageBlocks(HTMLParser):
         density = [(c - a) / t for c, a, t in zip(self.chars, self.linked, self.tags, strict=True)]
         total, children = [0.0] * n, [[] for _ in range(n)]
         for i in range(1, n):
-            total[parent[i]] += density[i]
+            total[parent[i]] += density[i] * self.weight[i]
             children[parent[i]].append(i)
-        heart = max(range(n), key=lambda i: (max(total[i], density[i]), -i))
+        heart = max(range(n), key=lambda i: (max(total[i], density[i] * self.weight[i]), -i))
         frame = {i for i in range(n) if kind[i][0] in ("", "html", "body")}
         body = max(frame)
         # An article without a block of its own is spread over the body; its largest part then stands for it.
@@ -142,7 +156,7 @@ class PageBlocks(HTMLParser):
         size = COMPARABLE * max(self.chars[largest], paragraphs)
 
         def stands_out(i: int) -> bool:
-            return density[i] >= density[body] and self.chars[i] >= size
+            return density[i] * (MARKED if self.marked[i] else 1) >= density[body] and self.chars[i] >= size
 
         def belongs(i: int, beside: int) -> bool:
             """Whether a block is part of the article, as is the block ``beside`` it."""
@@ -152,6 +166,8 @@ class PageBlocks(HTMLParser):
                 return False
             if stands_out(i) and (children[i] or not children[beside]):
                 return True
+            if self.marked[i]:
+                return False
             if i < beside and level[i] < level[beside] and 2 * titles[i] >= self.chars[i] > self.linked[i]:
                 return True
             if kind[i][0] in CONTAINERS:
@@ -166,13 +182,14 @@ class PageBlocks(HTMLParser):
         whole = {i for i in children[heart] if belongs(i, largest)} if spread else {path[article]}
         if spread and whole:  # short plain blocks between its parts
             first, last = min(whole), max(whole)
-            whole |= {i for i in children[heart] if first < i < last and not children[i]
+            whole |= {i for i in children[heart] if first < i < last and not (self.marked[i] or children[i])
                       and self.chars[i] > self.linked[i]}
         texts = {i for i in path if i == heart or own[i] >= max(size, 1)}
         for below, above in zip(path[article:], path[article + 1:], strict=False):
             whole |= {i for i in children[above] if i != below and i not in frame and belongs(i, below)}
+        on_path = set(path)
         for i in range(n):
-            if parent[i] in whole:
+            if parent[i] in whole and (i in on_path or not self.marked[i] or stands_out(i)):
                 whole.add(i)
         return whole | texts
 

@@ -44,6 +44,20 @@ def test_boilerplate_without_telling_names(page):
     assert main_text(html) == f"T\n{STORY_TEXT}"
 
 
+@pytest.mark.parametrize(("page", "more"), [
+    ("<html><head><title>Name</title><body><div><h1>T</h1>{}</div>", ""),
+    ("<head><title>Name</title><h1>T</h1>{}", ""),
+    ("<body><div class='content has-sidebar'><article><h1>T</h1>{}</article><div class='sidebar'><p>Side</p></div></div>", ""),
+    ("<body><form action='/'><div>Top line</div><div><h1>T</h1>{}</div><input></form>", ""),
+    ("<body><article><h1>T</h1>{}<ul><li><a href=1>One</a></li><li><a href=2>Two</a></li></ul></article>" + MENU[5:-6], "\nOne\nTwo"),
+    ("<body><div><h1>T</h1>{}<ul><li><a href=1>One</a></li><li><a href=2>Two</a></li></ul></div>", "\nOne\nTwo"),
+    ("<body><div id=a><h1>T</h1>{}</div><div class='related'><p>Other</p></div>", ""),
+    ("<body><div>Top</div><div><h1>T</h1><section>{}</section><section><h2>S</h2><p>End.</p></section></div>", "\nS\nEnd."),
+])
+def test_article_text_is_never_left_out(page, more):
+    assert main_text(page.format(STORY)) == f"T\n{STORY_TEXT}{more}"
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "text") == "text"
     assert len(main_text("<p>word word</p>" * 50_000).split("\n")) == 50_000
