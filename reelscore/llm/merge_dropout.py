@@ -1,18 +1,28 @@
 """SentencePiece BPE encoding with seeded merge dropout, and decoding.
 
 Merges wait in an agenda, best first.  Each one is skipped with a given
-probability, decided by a keyed hash of the seed, the word, the place and the
-piece, so a text is segmented in varied ways, yet always the same way for the
-same seed.  At probability 0 the ids are the model's usual ones.
+probability, independently for every place in every text, so a word is
+segmented in varied ways even within one text.  The random numbers are seeded
+by the text and the seed: a text always gets the same ids for the same seed.
+At probability 0 the ids are the model's usual ones.
+
+The model's own encoder gives the ids without dropout and with them the number
+of merges in each word.  Instead of one draw per merge, the distance to the
+next skipped merge is drawn, and only the words with one are merged here.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain
+from math import log, log1p
+from random import Random
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
@@ -23,34 +33,45 @@ from reelscore.llm.tokens import vocabulary_path
 from reelscore.sources.tables import read_table
 
 DROPOUT = 0.1
-VARIANTS = 4  # ways in which one word is segmented across texts
+CACHED_CHARS = 32  # longer words hardly repeat with the same merges skipped
 _SPACE = "▁"
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
 
 class DropoutEncoder:
-    """Encoder of one model file, with its own cache of segmented words."""
+    """Encoder of one model file, with its own cache of words merged with given merges skipped."""
 
     def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        normal = (i for i in range(self.model.get_piece_size()) if not (
-            self.model.is_unknown(i) or self.model.is_control(i) or self.model.is_byte(i)))
-        self.pieces = {self.model.id_to_piece(i): (-self.model.get_score(i), i) for i in normal}
+        size = self.model.get_piece_size()
+        names = [self.model.id_to_piece(i) for i in range(size)]
+        normal = (i for i in range(size) if not (self.model.is_unknown(i) or self.model.is_control(i) or self.model.is_byte(i)))
+        self.pieces = {names[i]: (-self.model.get_score(i), i) for i in normal}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.limit, self.seed, self.cache = int(dropout * (1 << 32)), seed, {}
-
-    def segment(self, word: str, variant: int) -> list[int]:
+        self.dropout, self.seed, self.cache = dropout, seed, {}
+        # Per id: its characters (a character in bytes counts at its first one), merges, and whether it begins or is a space.
+        self.chars = np.array([len(name) for name in names])
+        self.chars[self.bytes] = [not 0x80 <= b < 0xC0 for b in range(256)]
+        self.merges = np.maximum(self.chars - 1, 0)
+        self.begins = np.array([name.startswith(_SPACE) for name in names])
+        self.blank = np.array([not name.strip(_SPACE) for name in names])
+
+    def segment(self, word: str, skipped: Iterable[int]) -> tuple[int, list[int]]:
+        """Number of merges that came up, and the ids, if those with the rising numbers ``skipped`` are not done."""
+        numbers = iter(skipped)
+        skip = next(numbers, -1)
         # A symbol is a span of the word: ``end`` holds its end at its start (0 once merged away), ``start`` the reverse.
-        find, limit, size = self.pieces.get, self.limit, len(word)
+        find, size, count = self.pieces.get, len(word), 0
         end, start = list(range(1, size + 1)), list(range(-1, size))
-        key = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), self.seed * VARIANTS + variant)
         agenda = [(*found, left, left + 1, left + 2) for left in range(size - 1) if (found := find(word[left:left + 2]))]
         heapify(agenda)
         while agenda:
-            _, number, left, middle, right = heappop(agenda)
+            _, _, left, middle, right = heappop(agenda)
             if end[left] != middle or end[middle] != right:
                 continue
-            if (key ^ (left << 32 | number)) * 0x9E3779B97F4A7C15 >> 32 & 0xFFFFFFFF < limit:
+            count += 1
+            if count - 1 == skip:
+                skip = next(numbers, -1)
                 continue
             end[left], end[middle], start[right] = right, 0, left
             if left and (found := find(word[start[left]:right])):
@@ -62,25 +83,69 @@ class DropoutEncoder:
             found = find(word[left:end[left]])
             ids += [found[1]] if found else [self.bytes[b] for b in word[left].encode("utf-8", "replace")]
             left = end[left]
-        return ids
+        return count, ids
+
+    def _without_dropout(self, text: str, marked: str) -> tuple[list[int], list[int], list[int], list[int]]:
+        """Usual ids of a text; per word, and for the end, its first id, first character and the merges before it."""
+        if not marked.startswith(_SPACE) or not text:  # the model's encoder would put a space before it
+            words = _WORDS.findall(marked)
+            found = [self.segment(word, ()) for word in words]
+            return ([i for _, ids in found for i in ids], [0, *accumulate(len(ids) for _, ids in found)],
+                    [0, *accumulate(map(len, words))], [0, *accumulate(count for count, _ in found)])
+        ids = self.model.encode(text)
+        each = np.array(ids)
+        begins = self.begins[each]
+        begins[1:] &= ~self.blank[each[:-1]]
+        first = np.append(np.flatnonzero(begins), len(ids))
+        chars, merges = (np.append(0, np.cumsum(of[each]))[first].tolist() for of in (self.chars, self.merges))
+        return ids, first.tolist(), chars, merges
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return []
-        variant, ids = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), self.seed) % VARIANTS, []
+        draw = Random(xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), self.seed)).random
+        scale = 1 / log1p(-self.dropout) if 0 < self.dropout < 1 else 0.0
+
+        def distance() -> int:
+            """Merges that are done before the next one that is skipped."""
+            return int(log(1 - draw()) * scale) if self.dropout > 0 else 1 << 62
+
+        ids, done = [], distance()
         for n, part in enumerate(text.split(_SPACE)):
             if n:  # the space mark itself, as bytes, so that decoding does not take it for a space
                 ids += [self.bytes[b] for b in _SPACE.encode()]
-            for word in _WORDS.findall(("" if n else _SPACE) + part.replace(" ", _SPACE)):
-                found = self.cache.get((word, variant))
-                if found is None:
-                    if len(self.cache) >= CACHED_WORDS:
-                        self.cache.clear()
-                    found = self.cache[word, variant] = self.segment(word, variant)
+            marked = ("" if n else _SPACE) + part.replace(" ", _SPACE)
+            usual, first, chars, merges = self._without_dropout("" if n else part, marked)
+            word, last = 0, len(first) - 1
+            while (at := bisect_right(merges, merges[word] + done, word) - 1) < last:
+                ids += usual[first[word]:first[at]]
+                following = done - merges[at] + merges[word]
+                if chars[at + 1] - chars[at] > CACHED_CHARS:
+                    drawn = [following]
+                    steps = chain(drawn[:], iter(lambda: drawn.append(drawn[-1] + 1 + distance()) or drawn[-1], None))
+                    count, found = self.segment(marked[chars[at]:chars[at + 1]], steps)
+                    following = drawn[-1]
+                else:
+                    skipped, count = (), following + 1
+                    while following < count:
+                        skipped += (following,)
+                        count, found = self._cached(marked[chars[at]:chars[at + 1]], skipped)
+                        following += 1 + distance()
                 ids += found
+                word, done = at + 1, following - count
+            ids += usual[first[word]:]
+            done -= merges[last] - merges[word]
         return ids
 
+    def _cached(self, word: str, skipped: tuple[int, ...]) -> tuple[int, list[int]]:
+        found = self.cache.get((word, skipped))
+        if found is None:
+            if len(self.cache) >= CACHED_WORDS:
+                self.cache.clear()
+            found = self.cache[word, skipped] = self.segment(word, skipped)
+        return found
+
 
 @lru_cache(maxsize=2)
 def _encoder(model_file: str, dropout: float, seed: int) -> DropoutEncoder:

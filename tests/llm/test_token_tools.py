@@ -26,6 +26,19 @@ def test_dropout_varies_and_decodes(spark):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+def test_every_place_has_its_own_dropout():
+    encoder = DropoutEncoder(vocabulary_path("piece_bpe_32k.model"))
+    texts = ["segmentation " * 2000 + str(n) for n in range(2)]
+    cuts = []
+    for text in texts:
+        pieces = " ".join(encoder.model.id_to_piece(i) for i in encoder.encode(text))
+        cuts.append([word.strip() for word in pieces.split("▁") if word.strip()][:2000])
+    usual = max(set(cuts[0]), key=cuts[0].count)
+    assert len(set(cuts[0])) > 20 and cuts[0] != cuts[1]
+    # The usual pieces take several merges, each done nine times in ten.
+    assert 0.3 < cuts[0].count(usual) / 2000 < 0.9
+
+
 def test_edits_equal_encoding_anew(spark):
     encoder, chance = byte_pair_encoder(vocabulary_path("byte_bpe_50k.tiktoken")), random.Random(3)
     parts = ["word", " ", "  ", "\n", " don't", "12", "!", " é", "long" * 30]
