@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from reelscore.sources.tables import read_table
 
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+# Length of a bank account number by country, from the public registry.
+_ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _ACCOUNT_CHARS.items())
 CONTEXT_CHARS = 40  # how far from a span its context words may stand
 _CHUNK = 256
 
@@ -87,7 +94,7 @@ KINDS = (
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\bip\b|address|host|server|login", 0.7),
     Kind("card", "[0-9]{2}|[0-9][ -][0-9]", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|credit|payment|paid", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|mobile|tel|fax", 0.7),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", "[A-Z]{2}[0-9]{2}", f"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])",
          "iban|bank|account|transfer", 0.9),
 )
 BASE_KINDS = tuple(kind.name for kind in KINDS[:4])

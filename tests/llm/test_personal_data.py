@@ -66,6 +66,13 @@ def test_bank_accounts_and_context(spark):
     assert spark.range(1).select(mod97_valid(F.lit("GB82 WEST 1234 5698 7654 32"))).first()[0]
 
 
+@pytest.mark.parametrize("after", [" Please pay", " BIC COBADEFFXXX", " 12 May", " A", ", thanks", ""])
+def test_bank_accounts_before_capitals_and_digits(spark, after):
+    # The registry's example number again.
+    docs = spark.createDataFrame([(n + after,) for n in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00")], "text string")
+    assert [r.text for r in mask_personal_data(docs).collect()] == ["[IBAN]" + after] * 2
+
+
 def test_masking_leaves_nothing_and_touches_nothing_else(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
