@@ -110,11 +110,12 @@ def vector_groups(table: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
     """
     everything = table.select(F.col(id_col))
     rows = materialize(usable_vectors(table, id_col, vector_col), "vectors")
-    sample = vector_sample(rows)
-    if not len(sample):
+    n_rows = rows.count()
+    if not n_rows:
         return everything.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"),
                                  F.lit(True).alias("kept"))
-    grid = ProductGrid(sample, max(CODEWORDS, min(len(sample) // 8, round((rows.count() / CELL_ROWS) ** 0.5))))
+    sample = vector_sample(rows)
+    grid = ProductGrid(sample, max(CODEWORDS, min(len(sample) // 8, round((n_rows / CELL_ROWS) ** 0.5))))
 
     def place(batches):
         for batch in batches:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.llm.vectors import sampled
+
 HELD_OUT_FOLDS = 5
 
 
@@ -23,7 +25,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     usable = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     usable = usable.select(F.col("doc_id").alias("key"), F.col(label).alias("target"))
-    share = rows / max(rows, usable.count())
-    taken = usable.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    taken = usable.filter(sampled("key", rows, usable.count()))
     texts = docs.select(F.col("doc_id").alias("key"), "text")
     return texts.join(F.broadcast(taken), "key").select(F.xxhash64("key").alias("key"), "text", "target")

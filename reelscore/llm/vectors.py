@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 2048  # vectors that codebooks and codes are learned from, on average over samples
@@ -20,10 +20,14 @@ def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     return rows.filter(F.size("vector") == (length.n if length else 0))
 
 
+def sampled(key: str, size: int, rows: int) -> Column:
+    """Whether a row is among about ``size`` of ``rows``, by all 64 bits of its key's hash."""
+    return F.xxhash64(key) <= F.lit(size * (1 << 64) // max(size, rows) - (1 << 63) - 1)
+
+
 def vector_sample(rows: DataFrame, size: int = SAMPLE_ROWS) -> np.ndarray:
     """About ``size`` vectors, taken by the hash of their id."""
-    share = size / max(size, rows.count())
-    taken = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("id")
+    taken = rows.filter(sampled("id", size, rows.count())).orderBy("id")
     return np.array([r.vector for r in taken.collect()], dtype=float)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from reelscore.llm import grid_dedup, hash_search
-from reelscore.llm.vectors import usable_vectors
+from reelscore.llm.vectors import sampled, usable_vectors
 
 
 def made_up_vectors():
@@ -51,6 +51,11 @@ def test_search_against_all_rows(spark, monkeypatch):
     assert right >= 0.9 * len(found)
 
 
+def test_small_shares_are_not_rounded_away(spark):
+    assert 0 < spark.range(1 << 25).filter(sampled("id", 1, 1 << 21)).count() < 64
+    assert spark.range(1000).filter(sampled("id", 2048, 1000)).count() == 1000
+
+
 def test_few_rows(spark):
     rows = usable_vectors(spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>"))
     found = hash_search.nearest_neighbours(rows, rows.filter("id = 0")).collect()
