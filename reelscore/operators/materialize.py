@@ -33,7 +33,7 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # an empty partitioned table holds no file to infer it from
 
 
 def exact_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", name: str = "ranked") -> DataFrame:

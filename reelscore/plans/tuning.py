@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.functions.columns import RATING_SCALE
+from reelscore.functions.columns import RATING_SCALE, utc_year
+from reelscore.operators.backtesting import backtest
 from reelscore.operators.cleaning import RATING_COLUMNS, enrich_ratings
 from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
 from reelscore.operators.snapshots import save_table, tables_dir
-from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, holdout, remember, split_rows
+from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, enriched, holdout, remember, split_rows
 from reelscore.plans.models import best_slot, evaluation, saved_model, score_rows, score_with_model, sweep_rmse
 from reelscore.sources.lines import parse_rating_lines
 from reelscore.sources.tables import RATING_LINES, read_table
@@ -121,3 +122,42 @@ SELECT b.lam, b.rmse AS inner_rmse, s.rmse FROM i_best b JOIN o_sweep s ON s.lam
 
 # Reference SQL (DuckDB dialect): lambda chosen on an inner split of train, error on the outer validation.
 INNER_SPLIT_TUNING_SQL = _inner_split_tuning_sql()
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the final model would have done in use: fitted before each calendar year, scored on that year's ratings."""
+    rows = with_model_keys(enriched(spark, data_dir)).select(
+        "user_id", "movie_id", "rating", utc_year("ts").alias("rating_year"), "year", "drama")
+    return backtest(rows, evaluation(spark, data_dir).best_lambda)
+
+
+def _backtest_by_year_sql() -> str:
+    from reelscore.plans.models import DRAMA_SQL, EFFECTS_SWEEP_CTE, YEAR_SQL
+    return EFFECTS_SWEEP_CTE + f""",
+dated AS (SELECT user_id, movie_id, rating, {YEAR_SQL} AS year, {DRAMA_SQL} AS drama,
+                 year(make_timestamp(ts * 1000000)) AS ry
+          FROM enriched WHERE ts BETWEEN -62135596800 AND 253402300799),
+cut AS (SELECT DISTINCT ry AS y FROM dated WHERE ry > (SELECT min(ry) FROM dated)),
+past AS (SELECT c.y, d.* FROM cut c JOIN dated d ON d.ry < c.y),
+pmu AS (SELECT y, avg(rating) AS m, count(*) AS n FROM past GROUP BY y),
+pbi AS (SELECT y, movie_id, sum(rating - m) / (count(*) + any_value(lam)) AS b_i
+        FROM past JOIN pmu USING (y) CROSS JOIN best GROUP BY y, movie_id),
+pbu AS (SELECT y, user_id, sum(rating - m - b_i) / (count(*) + any_value(lam)) AS b_u
+        FROM past JOIN pmu USING (y) JOIN pbi USING (y, movie_id) CROSS JOIN best GROUP BY y, user_id),
+left_over AS (SELECT y, year, drama, rating - m - b_i - b_u AS rest
+              FROM past JOIN pmu USING (y) JOIN pbi USING (y, movie_id) JOIN pbu USING (y, user_id)),
+pby AS (SELECT y, year, sum(rest) / (count(*) + any_value(lam)) AS b_y FROM left_over CROSS JOIN best GROUP BY y, year),
+pbd AS (SELECT l.y, drama, sum(rest - b_y) / (count(*) + any_value(lam)) AS b_d
+        FROM left_over l JOIN pby ON pby.y = l.y AND pby.year IS NOT DISTINCT FROM l.year CROSS JOIN best GROUP BY l.y, drama),
+tested AS (
+  SELECT d.ry, pmu.n, m, rating, m + b_i + b_u + b_y + b_d AS p
+  FROM dated d JOIN pmu ON pmu.y = d.ry
+  LEFT JOIN pbi ON pbi.y = d.ry AND pbi.movie_id = d.movie_id LEFT JOIN pbu ON pbu.y = d.ry AND pbu.user_id = d.user_id
+  LEFT JOIN pby ON pby.y = d.ry AND pby.year IS NOT DISTINCT FROM d.year LEFT JOIN pbd ON pbd.y = d.ry AND pbd.drama = d.drama)
+SELECT CAST(ry AS INTEGER) AS rating_year, any_value(n) AS train_rows, count(*) AS test_rows, count(p) AS scored_rows,
+       sqrt(avg(power(rating - p, 2))) AS rmse, sqrt(avg(power(rating - m, 2)) FILTER (p IS NOT NULL)) AS mean_rmse
+FROM tested GROUP BY ry"""
+
+
+# Reference SQL (DuckDB dialect): a separate fit for every year.
+BACKTEST_BY_YEAR_SQL = _backtest_by_year_sql()

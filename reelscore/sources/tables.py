@@ -14,6 +14,7 @@ MOVIES = "movies"
 RATING_LINES = "rating_lines"
 MOVIE_LINES = "movie_lines"
 ARCHIVES = "archives"
+CATALOGUE_UPDATE = "catalogue_update"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,7 +11,7 @@ import pytest
 
 from reelscore.session import build_session
 
-TABLES = ["ratings", "movies", "rating_lines", "movie_lines", "archives"]
+TABLES = ["ratings", "movies", "rating_lines", "movie_lines", "archives", "catalogue_update"]
 
 
 @pytest.fixture(scope="session")
