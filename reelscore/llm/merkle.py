@@ -38,11 +38,18 @@ def leaf_digest(columns: dict[str, Column]) -> Column:
     return digest(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
+def nodes_at(line: Column, start: Column, count: int = 1) -> Column:
+    """``count`` digests of a level string from number ``start`` on, or fewer at its end.
+
+    Level strings are kept as bytes: in text, Spark would count characters from the front for every cut.
+    """
+    return F.substring(line, start * _HEX + 1, F.lit(count * _HEX)).cast("string")
+
+
 def _runs(line: Column) -> Column:
     """The next level of a level string: the digests of its runs of 16, again as one string."""
-    width = FANOUT * _HEX
-    starts = F.sequence(F.lit(0), F.floor((F.length(line) - 1) / width).cast("int"))
-    return F.array_join(F.transform(starts, lambda i: F.sha2(F.substring(line, i * width + 1, F.lit(width)), 256)), "")
+    starts = F.sequence(F.lit(0), F.floor((F.length(line) - 1) / (FANOUT * _HEX)).cast("int"))
+    return F.array_join(F.transform(starts, lambda i: F.sha2(nodes_at(line, i * FANOUT, FANOUT), 256)), "").cast("binary")
 
 
 def _blocks(nodes: DataFrame, kept: tuple[str, ...]) -> DataFrame:
@@ -54,10 +61,10 @@ def _blocks(nodes: DataFrame, kept: tuple[str, ...]) -> DataFrame:
     """
     members = F.sort_array(F.collect_list(F.struct("pos", "node", *kept)))  # at most 256
     lines = (nodes.groupBy("tree", F.floor(F.col("pos") / BLOCK).alias("block")).agg(F.first("size").alias("size"), members.alias("m"))
-             .withColumn("line0", F.array_join("m.node", ""))
+             .withColumn("line0", F.array_join("m.node", "").cast("binary"))
              .withColumn("members", F.transform("m", lambda m: F.struct(*[m[c].alias(c) for c in kept])) if kept else F.lit(None))
              .withColumn("line1", F.when(F.col("size") > 1, _runs(F.col("line0")))).drop("m"))
-    top = (F.when(F.col("size") <= 1, F.col("line0")).when(F.col("size") <= FANOUT, F.col("line1"))
+    top = (F.when(F.col("size") <= 1, F.col("line0").cast("string")).when(F.col("size") <= FANOUT, F.col("line1").cast("string"))
            .otherwise(F.sha2("line1", 256)))
     return lines.withColumn("top", top)
 
@@ -71,18 +78,18 @@ def build_trees(nodes: DataFrame, name: str, kept: tuple[str, ...] = ()) -> list
     return steps
 
 
-def _flanks(line: Column, start: Column, width: int, at: Column) -> Column:
+def _flanks(line: Column, start: Column, at: Column) -> Column:
     """What stands left and right of the digest number ``at`` in the run of ``line`` that starts at ``start``."""
-    run = F.substring(line, start * _HEX + 1, F.lit(width * _HEX))
-    return F.struct(F.substring(run, F.lit(1), at * _HEX).alias("left"),
-                    F.substring(run, at * _HEX + _HEX + 1, F.lit(width * _HEX)).alias("right"))
+    left = F.substring(line, start * _HEX + 1, at * _HEX)
+    right = F.substring(line, (start + at + 1) * _HEX + 1, (FANOUT - 1 - at) * _HEX)
+    return F.struct(left.cast("string").alias("left"), right.cast("string").alias("right"))
 
 
 def siblings(place: Column) -> Column:
     """The siblings of the node at ``place`` of its block, level by level up to the block's top."""
     run = F.floor(place / FANOUT).cast("int")
-    lowest = _flanks(F.col("line0"), run * FANOUT, FANOUT, (place % FANOUT).cast("int"))
-    above = _flanks(F.col("line1"), F.lit(0), FANOUT, run)
+    lowest = _flanks(F.col("line0"), run * FANOUT, (place % FANOUT).cast("int"))
+    above = _flanks(F.col("line1"), F.lit(0), run)
     return F.when(F.col("size") <= 1, no_siblings()).when(F.col("size") <= FANOUT, F.array(lowest)).otherwise(F.array(lowest, above))
 
 
@@ -90,7 +97,7 @@ def children(blocks: DataFrame, *carried: str) -> DataFrame:
     """The nodes of ``blocks``: tree, number ``pos`` in the tree, digest ``node``, ``path`` of siblings to the root."""
     places = F.explode(F.sequence(F.lit(0), (F.length("line0") / _HEX - 1).cast("int")))
     return blocks.select("*", places.alias("place")).select(
-        "tree", (F.col("block") * BLOCK + F.col("place")).alias("pos"), F.substring("line0", F.col("place") * _HEX + 1, F.lit(_HEX)).alias("node"),
+        "tree", (F.col("block") * BLOCK + F.col("place")).alias("pos"), nodes_at(F.col("line0"), F.col("place")).alias("node"),
         F.concat(siblings(F.col("place")), "path").alias("path"), *carried)
 
 
@@ -136,7 +143,7 @@ def manifest(docs: DataFrame) -> DataFrame:
     blocks = with_paths(steps, materialize(tops.select((F.col("pos") + 1).alias("tree"), "path", F.col("node").alias("subroot")), "manifest-tops"))
 
     members = F.transform("members", lambda m, at: F.struct(
-        m["doc_id"].alias("doc_id"), F.substring("line0", at * _HEX + 1, F.lit(_HEX)).alias("leaf"), m["changed"].alias("changed"),
+        m["doc_id"].alias("doc_id"), nodes_at(F.col("line0"), at).alias("leaf"), m["changed"].alias("changed"),
         F.concat(siblings(at), F.col("path")).alias("path")))
     proofs = F.transform(members, lambda m: F.struct(
         m["doc_id"].alias("doc_id"), m["leaf"].alias("leaf"),
