@@ -3,15 +3,17 @@
 Every phrase of up to three words is counted in two steps.  Each task keeps its
 counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash
 tables, a leaf being burst into smaller ones when it grows too large.  When the
-trie is full, its largest subtrees leave the task as runs sorted by word.  Spark
-then brings the runs of a phrase's first words together and adds them up.
+trie is full, its largest subtrees leave the task as sorted runs, one row per
+pair of first words with all third words that follow it.  Spark then merges the
+runs per prefix: pairs are added up first, and third words are looked at only
+where the pair is frequent, since no phrase is more frequent than its beginning.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -70,65 +72,79 @@ class PhraseTrie:
         keys = np.sort(np.concatenate([
             first[first > 0] << 2 * _ID_BITS, (first << 2 * _ID_BITS | second << _ID_BITS)[pairs],
             (first << 2 * _ID_BITS | second << _ID_BITS | third)[pairs & (third > 0)]]))
-        starts = sorted(self.leaves)
+        self._insert(sorted(self.leaves), keys)
+
+    def _insert(self, starts: list[int], keys: np.ndarray) -> None:
+        """Count sorted ``keys`` in the leaves that begin at ``starts``; a leaf that would grow too large is burst first."""
         edges = [*np.searchsorted(keys, starts), len(keys)]
         for start, low, high in zip(starts, edges, edges[1:]):
-            if low < high:
-                bits, counts = self.leaves[start]
-                before = len(counts)
-                counts.update(keys[low:high].tolist())
+            if low == high:
+                continue
+            bits, counts = self.leaves[start]
+            part, before = keys[low:high], len(counts)
+            if bits and before + high - low > _BURST and before + np.count_nonzero(np.diff(part)) >= _BURST:
+                self._insert(self._burst(start), part)
+            else:
+                counts.update(part.tolist())
                 self.size += len(counts) - before
-                if len(counts) > _BURST and bits:
-                    self._burst(start)
 
-    def _burst(self, start: int) -> None:
+    def _burst(self, start: int) -> list[int]:
+        """Replace a leaf by one for each value of the next digit of its keys, and return where they begin."""
         bits, counts = self.leaves.pop(start)
         bits -= _DIGIT_BITS
         parts = {start + (digit << bits): Counter() for digit in range(1 << _DIGIT_BITS)}
         for key, n in counts.items():
             parts[key >> bits << bits][key] = n
         self.leaves |= {at: (bits, part) for at, part in parts.items()}
-        for at, part in parts.items():
-            if len(part) > _BURST and bits:
-                self._burst(at)
+        return list(parts)
+
+    def spill(self, keep: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+        """Take out the largest subtrees below the root until at most ``keep`` phrases stay, as sorted runs.
 
-    def spill(self, keep: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """Take out the largest subtrees below the root until at most ``keep`` phrases stay; yield (phrase, n) runs."""
+        A run has a row per word and per pair of words: the text, its count,
+        and the words that follow a pair, each with a tab and its count if
+        that is more than one.
+        """
         subtrees = defaultdict(list)
         for start in self.leaves:
             subtrees[start >> 3 * _ID_BITS - _DIGIT_BITS].append(start)
         weights = {top: sum(len(self.leaves[at][1]) for at in starts) for top, starts in subtrees.items()}
-        words = np.array([*self.words], dtype=object)
-        order = np.argsort(words, kind="stable")  # the empty word comes first
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        ordered = pa.array(words[order], pa.binary()).cast(pa.string())
+        words = pa.array([*self.words], pa.binary()).cast(pa.string())
         mask = (1 << _ID_BITS) - 1
         for top in sorted(weights, key=weights.get, reverse=True):
             if self.size <= keep:
                 break
-            counts = [self.leaves[at][1] for at in subtrees[top]]
-            keys = np.fromiter((key for part in counts for key in part), np.int64, weights[top])
-            n = np.fromiter((v for part in counts for v in part.values()), np.int64, weights[top])
+            counts = [self.leaves[at][1] for at in sorted(subtrees[top])]
+            keys = np.fromiter(chain.from_iterable(counts), np.int64, weights[top])
+            n = np.fromiter(chain.from_iterable(part.values() for part in counts), np.int64, weights[top])
             for at in subtrees[top]:
                 self.leaves[at] = (self.leaves[at][0], Counter())
             self.size -= weights[top]
-            columns = [rank[keys >> shift & mask] for shift in (2 * _ID_BITS, _ID_BITS, 0)]
-            run = np.lexsort(columns[::-1])
-            for at in range(0, len(run), _RUN_ROWS):
-                part = run[at:at + _RUN_ROWS]
-                texts = [pc.take(ordered, pa.array(c[part], mask=c[part] == 0)) for c in columns]
-                yield pc.binary_join_element_wise(*texts, " ", null_handling="skip"), pa.array(n[part])
+            order = np.argsort(keys)
+            keys, n = keys[order], n[order]
+            heads = np.append(np.flatnonzero(keys & mask == 0), len(keys))  # a pair comes right before what extends it
+            for at in range(0, len(heads) - 1, _RUN_ROWS):
+                edges = heads[at:at + _RUN_ROWS + 1]
+                run, found = keys[edges[0]:edges[-1]], n[edges[0]:edges[-1]]
+                head = run & mask == 0
+                second = run[head] >> _ID_BITS & mask
+                prefix = pc.binary_join_element_wise(words.take(pa.array(run[head] >> 2 * _ID_BITS)),
+                                                     words.take(pa.array(second, mask=second == 0)), " ", null_handling="skip")
+                thirds, times = words.take(pa.array(run[~head] & mask)), pa.array(found[~head])
+                thirds = pc.if_else(pc.greater(times, 1), pc.binary_join_element_wise(thirds, times.cast(pa.string()), "\t"), thirds)
+                offsets = edges - edges[0] - np.arange(len(edges))
+                yield prefix, pa.array(found[head]), pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), thirds), " ")
 
 
 def count_in_tries(capacity: int):
-    """Task code: batches of (text as binary, lang) to partial counts (lang, phrase, n); phrase '' counts all words."""
+    """Task code: batches of (text as binary, lang) to runs (lang, prefix, n, thirds); prefix '' counts all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
+        names = ["lang", "prefix", "n", "thirds"]
 
         def spill(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
-            for phrases, n in tries[lang].spill(keep):
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, n], names=["lang", "phrase", "n"])
+            for run in tries[lang].spill(keep):
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(run[0]), pa.string()), *run], names=names)
 
         def take(lang: str, pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
             trie = tries[lang]
@@ -154,9 +170,9 @@ def count_in_tries(capacity: int):
                 yield from take(lang, pieces)
         for lang in tries:
             yield from spill(lang, 0)
-        totals = [(lang, "", trie.total) for lang, trie in tries.items()]
+        totals = [(lang, "", trie.total, "") for lang, trie in tries.items()]
         if totals:
-            yield pa.RecordBatch.from_pydict(dict(zip(["lang", "phrase", "n"], map(list, zip(*totals)))))
+            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*totals)))))
 
     return run
 
@@ -167,12 +183,17 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
     ``capacity`` limits the distinct phrases, and the distinct words, that a task holds at once.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    runs = texts.mapInArrow(count_in_tries(capacity), "lang string, phrase string, n long")
-    # Runs meet by their first two words, so neighbours in a run travel together; sixteen
-    # slices keep the many phrases that begin with the same common words apart.
-    prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 2), F.pmod(F.hash("phrase"), F.lit(16)))
-    merged = runs.withColumn("prefix", prefix).repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return merged.filter((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+    runs = materialize(texts.mapInArrow(count_in_tries(capacity), "lang string, prefix string, n long, thirds string"), "phrase-runs")
+    common = materialize(runs.groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
+                         .filter((F.col("n") >= min_count) | (F.col("prefix") == "")), "common-prefixes")
+    # The prefixes are a plain table here, so that the join can split the many runs of a very common pair.
+    third = F.explode(F.split("thirds", " "))
+    longer = (runs.filter("thirds <> ''").join(common.select("lang", "prefix"), ["lang", "prefix"])
+              .select("lang", "prefix", third.alias("third"))
+              .select("lang", F.concat_ws(" ", "prefix", F.substring_index("third", "\t", 1)).alias("phrase"),
+                      F.when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
+              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
+    return common.withColumnRenamed("prefix", "phrase").unionByName(longer)
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, absorbed_percent: int = ABSORBED_PERCENT, listed: int = LISTED) -> DataFrame:

@@ -21,18 +21,26 @@ def plain_counts(texts: list[str]) -> Counter:
     return counts
 
 
+def add_run(found: Counter, run: tuple) -> None:
+    for prefix, n, thirds in zip(*(column.to_pylist() for column in run)):
+        found[prefix] += n
+        for third in filter(None, thirds.split(" ")):
+            word, _, times = third.partition("\t")
+            found[f"{prefix} {word}"] += int(times or 1)
+
+
 def test_bursts_and_spills_keep_every_count(monkeypatch):
     monkeypatch.setattr(collocations, "_BURST", 8)
+    monkeypatch.setattr(collocations, "_RUN_ROWS", 7)
     rng = random.Random(3)
     texts = [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 4) for _ in range(40)) for _ in range(30)]
     trie, found = PhraseTrie(), Counter()
     for text in texts:
         trie.add(text.encode())
-        for phrases, n in trie.spill(keep=200):
-            assert phrases.to_pylist() == sorted(phrases.to_pylist(), key=str.split)
-            found.update(dict(zip(phrases.to_pylist(), n.to_pylist())))
-    for phrases, n in trie.spill(keep=0):
-        found.update(dict(zip(phrases.to_pylist(), n.to_pylist())))
+        for run in trie.spill(keep=200):
+            add_run(found, run)
+    for run in trie.spill(keep=0):
+        add_run(found, run)
     assert found == plain_counts(texts) and trie.size == 0 and trie.total == 30 * 40
 
 
