@@ -5,8 +5,8 @@ counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash
 tables, a leaf being burst into smaller ones when it grows too large.  When the
 trie is full, its largest subtrees leave the task as sorted runs, one row per
 pair of first words with all third words that follow it.  Spark then merges the
-runs per prefix: pairs are added up first, and third words are looked at only
-where the pair is frequent, since no phrase is more frequent than its beginning.
+runs per prefix: prefixes are added up first, and third words are looked at only
+where the prefix is frequent, since no phrase is more frequent than its beginning.
 """
 
 from __future__ import annotations
@@ -183,17 +183,18 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
     ``capacity`` limits the distinct phrases, and the distinct words, that a task holds at once.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    runs = materialize(texts.mapInArrow(count_in_tries(capacity), "lang string, prefix string, n long, thirds string"), "phrase-runs")
-    common = materialize(runs.groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
-                         .filter((F.col("n") >= min_count) | (F.col("prefix") == "")), "common-prefixes")
-    # The prefixes are a plain table here, so that the join can split the many runs of a very common pair.
+    runs = texts.mapInArrow(count_in_tries(capacity), "lang string, prefix string, n long, thirds string")
+    runs = materialize(runs.withColumn("key", F.xxhash64("lang", "prefix")), "phrase-runs")
+    # Most prefixes are rare.  Summing up by a number sorts them out cheaply; two that share it only make it look more common.
+    common = materialize(runs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), "common-prefixes")
+    runs = materialize(runs.join(common, "key").select("lang", "prefix", "n", "thirds"), "common-runs")
+
     third = F.explode(F.split("thirds", " "))
-    longer = (runs.filter("thirds <> ''").join(common.select("lang", "prefix"), ["lang", "prefix"])
-              .select("lang", "prefix", third.alias("third"))
-              .select("lang", F.concat_ws(" ", "prefix", F.substring_index("third", "\t", 1)).alias("phrase"),
-                      F.when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
-              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
-    return common.withColumnRenamed("prefix", "phrase").unionByName(longer)
+    longer = runs.filter("thirds <> ''").select("lang", "prefix", third.alias("third")).select(
+        "lang", F.concat_ws(" ", "prefix", F.substring_index("third", "\t", 1)).alias("phrase"),
+        F.when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
+    counted = runs.select("lang", F.col("prefix").alias("phrase"), "n").unionByName(longer).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("n") >= min_count)
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, absorbed_percent: int = ABSORBED_PERCENT, listed: int = LISTED) -> DataFrame:
