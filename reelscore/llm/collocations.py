@@ -27,6 +27,7 @@ from reelscore.sources.tables import read_table
 MIN_COUNT = 10  # rarer phrases are no candidates
 ABSORBED_PERCENT = 50  # a phrase that lies in a longer one this often is left to the longer one
 LISTED = 2000
+BROADCAST_PREFIXES = 1 << 22  # up to so many common prefixes (8 bytes each) every task gets them all; beyond, the runs are shuffled
 
 # Piece separators become line feeds and tabs blanks; words are what lies between them.
 _SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
@@ -187,6 +188,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
     runs = materialize(runs.withColumn("key", F.xxhash64("lang", "prefix")), "phrase-runs")
     # Most prefixes are rare.  Summing up by a number sorts them out cheaply; two that share it only make it look more common.
     common = materialize(runs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), "common-prefixes")
+    if common.count() <= BROADCAST_PREFIXES:
+        common = F.broadcast(common)
     runs = materialize(runs.join(common, "key").select("lang", "prefix", "n", "thirds"), "common-runs")
 
     third = F.explode(F.split("thirds", " "))
