@@ -44,7 +44,7 @@ def _sum(df: DataFrame, cond) -> DataFrame:
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add ``_file`` (part number, then path) and ``_row`` (row index within the file): the log's stored order."""
     path = F.col("_metadata.file_path")
-    part = F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1).try_cast("long")
+    part = F.lpad(F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1), 19, "0")  # digits of one width sort like numbers
     return df.select("*", F.struct(part.alias("part"), path.alias("path")).alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 

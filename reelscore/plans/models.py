@@ -1,9 +1,9 @@
 """Model jobs: fit on train, score validation, compare predictors by RMSE.
 
 All effect models share one fit (``EffectsFit`` over the 21-value lambda
-grid); slot 0 of that fit is the unshrunk chain of nested models.  The
-validation rows are scored once with every offset array attached and written
-to the work folder; each query below is one aggregation over that table.
+grid); slot 0 of that fit is the unshrunk chain of nested models.  One pass
+over the validation rows finds the best lambda; the rows are then written to
+the work folder with the few predictions that the queries below aggregate.
 """
 
 from __future__ import annotations
@@ -37,11 +37,11 @@ LEADERBOARD = (
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A fitted suite and its validation rows with every prediction attached.
+    """A fitted suite and its scored validation rows.
 
     ``scored`` holds user_id, movie_id, rating, ts, the nested unshrunk
-    predictions (p_movie, p_user, p_year) and ``pred``, the full model's
-    prediction for every lambda of the grid.
+    predictions (p_movie, p_user, p_year, p_drama) and the final model's
+    ``prediction``; ``sweep`` the error for every lambda.
     """
 
     fit: EffectsFit
@@ -59,12 +59,12 @@ class Evaluation:
         return self.fit.lams[self.best_slot]
 
     def prediction_columns(self) -> dict:
-        final = F.col("pred")[self.best_slot]
+        final = F.col("prediction")
         return {"global": F.lit(self.fit.mu),
                 "lm_movie": self.lm_movie.prediction(),
                 "lm_movie_user": self.lm_movie_user.prediction(),
                 "movie": F.col("p_movie"), "user": F.col("p_user"), "year": F.col("p_year"),
-                "drama": F.col("pred")[0],
+                "drama": F.col("p_drama"),
                 "regularized": final,
                 "rounded": round_to_grid(final, 2)}
 
@@ -94,13 +94,15 @@ def sweep_rmse(scored: DataFrame, lams: tuple[float, ...]) -> tuple[tuple[float,
 
 
 def evaluate_holdout(split: Holdout, lams: tuple[float, ...] = LAMBDA_GRID, name: str = "models") -> Evaluation:
-    """Fit every model on ``split.train`` and score ``split.validation`` in one pass."""
+    """Fit every model on ``split.train``, choose lambda on ``split.validation`` and score it."""
     train = split.train
     fit = fit_effects(train, lams, name=f"{name}-effects")
     lm_movie, lm_movie_user = fit_nested_least_squares(train, "rating", [["movie_id"], ["movie_id", "user_id"]])
-    scored = materialize(score_rows(fit, split.validation), f"{name}-scored")
-    return Evaluation(fit=fit, lm_movie=lm_movie, lm_movie_user=lm_movie_user, scored=scored,
-                      sweep=sweep_rmse(scored, lams))
+    rows = score_rows(fit, split.validation)
+    sweep = sweep_rmse(rows, lams)
+    scored = rows.select("user_id", "movie_id", "rating", "ts", "p_movie", "p_user", "p_year", F.col("pred")[0].alias("p_drama"),
+                         F.col("pred")[best_slot(sweep)].alias("prediction"))
+    return Evaluation(fit=fit, lm_movie=lm_movie, lm_movie_user=lm_movie_user, scored=materialize(scored, f"{name}-scored"), sweep=sweep)
 
 
 def evaluation(spark: SparkSession, data_dir: str) -> Evaluation:
@@ -161,11 +163,7 @@ def model_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of the four-offset model for each lambda 0, 0.5, ..., 10."""
-    ev = evaluation(spark, data_dir)
-    fit = ev.fit
-    stacked = ", ".join(f"{lam!r}D, r{k}" for k, lam in enumerate(fit.lams))
-    wide = ev.scored.agg(*[rmse_expr(F.col("rating"), F.col("pred")[k]).alias(f"r{k}") for k in range(len(fit.lams))])
-    return wide.selectExpr(f"stack({len(fit.lams)}, {stacked}) AS (lam, rmse)")
+    return spark.createDataFrame(list(evaluation(spark, data_dir).sweep), "lam double, rmse double")
 
 
 def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +211,7 @@ def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation rating scored with the final shrunken model (null when an offset is missing)."""
     ev = evaluation(spark, data_dir)
-    return ev.scored.select("user_id", "movie_id", "rating", "ts", F.col("pred")[ev.best_slot].alias("prediction"))
+    return ev.scored.select("user_id", "movie_id", "rating", "ts", "prediction")
 
 
 def model_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:

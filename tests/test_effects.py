@@ -62,7 +62,7 @@ def test_leaderboard_and_sweep(small_split):
     assert [sweep[lam] for lam in (0.0, 0.5, 1.0, 5.0, 10.0)] == pytest.approx(
         [0.668507, 0.788345, 0.824314, 0.781039, 0.694275], abs=1e-6)
     assert ev.best_lambda == 0.0
-    preds = {r["ts"]: r["p"] for r in ev.scored.select("ts", F.col("pred")[0].alias("p")).collect()}
+    preds = {r["ts"]: r["p"] for r in ev.scored.select("ts", F.col("p_drama").alias("p")).collect()}
     assert [preds[t] for t in (1011, 1012, 1013, 1014)] == pytest.approx(
         [3.731151, 4.143849, 3.625992, 1.546627], abs=1e-6)
     cols = ev.prediction_columns()
