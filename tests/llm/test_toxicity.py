@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelscore.llm.labels import held_out
-from reelscore.llm.toxicity import choose_patterns, document_toxicity, fit_label_model, pattern_id, score_toxicity
+from reelscore.llm.toxicity import best_cut, choose_patterns, document_toxicity, fit_label_model, pattern_id, score_toxicity
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -46,8 +46,8 @@ def test_label_model_finds_accurate_and_repeating_voters(spark):
     toxic = random.random(20_000) < 0.1
     votes = np.stack([random.random(20_000) < np.where(toxic, a, b) for a, b in ((0.7, 0.01), (0.6, 0.02), (0.5, 0.3))], 1)
     votes = np.column_stack([votes, votes[:, 0]])  # the last voter repeats the first
-    masks, counts = np.unique(votes @ (1 << np.arange(4)), return_counts=True)
-    table = spark.createDataFrame(list(zip(masks.tolist(), counts.tolist(), strict=True)), "votes long, count long")
+    rows, counts = np.unique(votes, axis=0, return_counts=True)
+    table = spark.createDataFrame([(np.flatnonzero(r).tolist(), n) for r, n in zip(rows, counts.tolist(), strict=True)], "votes array<int>, count long")
     model = fit_label_model(table, votes[:300].astype(float), toxic[:300].astype(float))
     assert abs(model.share - 0.1) < 0.03 and np.allclose(model.on_toxic, [0.7, 0.6, 0.5, 0.7], atol=0.1)
     assert model.weight[0] < 0.6 and model.weight[3] < 0.6 and model.weight[1] == 1
@@ -57,4 +57,10 @@ def test_registered_job_leaves_clean_documents_alone(spark, data_root):
     scored = document_toxicity(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").filter("toxic is not null")
     found = {r.toxic: r for r in scored.filter("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
-    assert found[0].share < 0.02 and found[1].share > 0.75
+    assert found[0].share < 0.01 and found[1].share > 0.85
+
+
+def test_cut_lies_between_the_classes():
+    margins, toxic = np.array([-3.0, -1.0, 0.5, 2.0, 2.0]), np.array([False, False, True, True, True])
+    assert best_cut(margins, toxic) == -0.25 and best_cut(margins, ~toxic) <= -3.0 + 1.0
+    assert best_cut(margins, toxic | True) == 0.0 and best_cut(np.zeros(5), toxic) == 0.0
