@@ -192,10 +192,12 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
         common = F.broadcast(common)
     runs = materialize(runs.join(common, "key").select("lang", "prefix", "n", "thirds"), "common-runs")
 
-    third = F.explode(F.split("thirds", " "))
-    longer = runs.filter("thirds <> ''").select("lang", "prefix", third.alias("third")).select(
-        "lang", F.concat_ws(" ", "prefix", F.substring_index("third", "\t", 1)).alias("phrase"),
+    # The last two words of a frequent phrase are a common prefix as well.
+    word, ending = F.substring_index("third", "\t", 1), F.substring_index("prefix", " ", -1)
+    longer = runs.filter("thirds <> ''").select("lang", "prefix", F.explode(F.split("thirds", " ")).alias("third")).select(
+        "lang", F.concat_ws(" ", "prefix", word).alias("phrase"), F.xxhash64("lang", F.concat_ws(" ", ending, word)).alias("key"),
         F.when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
+    longer = longer.join(common, "key").drop("key")
     counted = runs.select("lang", F.col("prefix").alias("phrase"), "n").unionByName(longer).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counted.filter(F.col("n") >= min_count)
 
