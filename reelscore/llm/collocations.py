@@ -190,15 +190,16 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
     common = materialize(runs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), "common-prefixes")
     if common.count() <= BROADCAST_PREFIXES:
         common = F.broadcast(common)
-    runs = materialize(runs.join(common, "key").select("lang", "prefix", "n", "thirds"), "common-runs")
-
-    # The last two words of a frequent phrase are a common prefix as well.
-    word, ending = F.substring_index("third", "\t", 1), F.substring_index("prefix", " ", -1)
-    longer = runs.filter("thirds <> ''").select("lang", "prefix", F.explode(F.split("thirds", " ")).alias("third")).select(
-        "lang", F.concat_ws(" ", "prefix", word).alias("phrase"), F.xxhash64("lang", F.concat_ws(" ", ending, word)).alias("key"),
-        F.when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
-    longer = longer.join(common, "key").drop("key")
-    counted = runs.select("lang", F.col("prefix").alias("phrase"), "n").unionByName(longer).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # A row stands for its prefix (third word '') and for all phrases that extend it.  The last two
+    # words of a frequent phrase are a common prefix as well, so the keys of those are looked up too.
+    alone = F.array(F.lit(""))
+    thirds = F.when(F.col("thirds") == "", alone).otherwise(F.concat(alone, F.split("thirds", " ")))
+    word, ending, whole = F.substring_index("third", "\t", 1), F.substring_index("prefix", " ", -1), F.col("third") == ""
+    phrases = runs.join(common, "key").select("lang", "prefix", "n", "key", F.explode(thirds).alias("third")).select(
+        "lang", F.when(whole, F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", word)).alias("phrase"),
+        F.when(whole, F.col("key")).otherwise(F.xxhash64("lang", F.concat_ws(" ", ending, word))).alias("key"),
+        F.when(whole, F.col("n")).when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
+    counted = phrases.join(common, "key").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counted.filter(F.col("n") >= min_count)
 
 
