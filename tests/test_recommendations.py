@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from reelscore.operators import backtesting
 from reelscore.operators.recommending import first_unrated, recommend
+from reelscore.operators.similarity import most_similar, product_sums
 
 
 def test_first_unrated_matches_search_per_user(spark):
@@ -46,3 +48,25 @@ def test_backtest_does_not_depend_on_years_per_pass(spark, monkeypatch):
     assert [r.rating_year for r in whole] == [2002, 2004, 2005, 2009]
     assert [tuple(r) for r in parts] == [pytest.approx(tuple(r)) for r in whole]
     assert backtesting.backtest(rows.filter("rating_year = 2001"), 1.5).count() == 0
+
+
+def test_product_sums_do_not_depend_on_blocks_and_parts(spark):
+    rng = np.random.default_rng(2)
+    weights = rng.normal(size=(40, 23)) * (rng.random((40, 23)) < 0.4)
+    rows = spark.createDataFrame([(u, m, float(weights[u, m])) for u, m in zip(*map(np.ndarray.tolist, np.nonzero(weights)))],
+                                 "user_id long, number long, weight double")
+    expected = weights.T @ weights
+    for block, task_ratings in [(4096, 1 << 22), (5, 30)]:
+        found = {(r.low, r.high): r.total for r in product_sums(rows, 23, rows.count(), block, task_ratings).collect()}
+        assert found == {(i, j): pytest.approx(expected[i, j]) for i, j in zip(*np.nonzero(np.triu(expected, 1)))}
+
+
+def test_similar_movies_ties_and_flat_ratings(spark):
+    titles = spark.createDataFrame([(m, f"Harbor {m}") for m in (1, 2, 3, 4, 5)], "movie_id long, title string")
+    # Movies 1, 2 and 3 are liked by both users, 4 is disliked; 9 is in no catalogue; user 8 rates all alike.
+    rows = [(u, m, r) for u in (6, 7) for m, r in [(1, 5.0), (2, 5.0), (3, 5.0), (4, 1.0), (9, 0.5)]] + [(8, 5, 3.0), (8, 1, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    got = sorted((r.movie_id, r.pos, r.similar_id, r.title, round(r.similarity, 9)) for r in most_similar(ratings, titles).collect())
+    assert got == [(m, pos, other, f"Harbor {other}", 1.0) for m, others in [(1, (2, 3)), (2, (1, 3)), (3, (1, 2))]
+                   for pos, other in enumerate(others, 1)]
+    assert most_similar(ratings.limit(0), titles).count() == 0
