@@ -11,16 +11,18 @@ candidates are ranked by their true distance.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.vectors import matrix, usable_vectors, vector_sample
+from reelscore.llm.vectors import by_length, matrix, usable_vectors, vector_sample
 from reelscore.sources.tables import read_table
 
 SHARD_ROWS = 16384
-QUERY_ROWS = 4096
+QUERY_ROWS = 32768  # a vector is sent once for so many queries
 COVERED = 0.99  # part of the pairs at a distance whose codes the radius for that distance covers
 _NEAR_BYTES = [np.array([v for v in range(256) if v.bit_count() <= t], np.uint8) for t in range(9)]
 
@@ -81,15 +83,18 @@ def search_shard(codes: RotatedCodes, ids: np.ndarray, vectors: np.ndarray, quer
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest (id, vector) rows of every query by Euclidean distance, nearest first, ties by id.
 
-    Both come from ``usable_vectors``.  A row is never its own neighbour.
-    Shards of rows meet blocks of queries, so a task's memory is bounded.
+    Both come from ``usable_vectors``.  Shards of rows meet blocks of queries, so a task's memory is bounded.  A query's neighbours are rows as long as
+    itself, never one with its own id; rows that share an id count each.
     Fewer than ``k`` rows are all returned; without rows there is no result.
     """
-    n, asked = rows.count(), queries.count()
-    schema = "query_id long, vec_id long, score double"
-    if not n or not asked:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    codes = RotatedCodes(vector_sample(rows))
+    nothing = rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    known, wanted = by_length(rows), by_length(queries)
+    return reduce(DataFrame.union, [_search(*known[length], *wanted[length], k) for length in known if length in wanted], nothing)
+
+
+def _search(rows: DataFrame, n: int, queries: DataFrame, asked: int, k: int) -> DataFrame:
+    """The same among ``n`` rows and ``asked`` queries of one length."""
+    codes = RotatedCodes(vector_sample(rows, n))
     shards, blocks = -(-n // SHARD_ROWS), -(-asked // QUERY_ROWS)
     number = F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     every = [F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))) for m in (shards, blocks)]
@@ -103,7 +108,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
                         names=["query_id", "vec_id", "score"])
 
-    near = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search, schema)
+    near = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
+        search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

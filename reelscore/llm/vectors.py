@@ -7,17 +7,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 2048  # vectors that codebooks and codes are learned from, on average over samples
+SAMPLE_ROWS = 2048  # vectors that codebooks and codes are learned from, at least, on average over samples
 
 
 def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(id, vector) of rows with an id and a finite vector other than zero, of the table's most frequent length."""
-    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).filter(
+    """(id, vector) of rows with an id and a finite vector other than zero."""
+    return table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).filter(
         F.col("id").isNotNull() & F.col("vector").isNotNull()
         & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
         & F.exists("vector", lambda x: x != 0))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (length.n if length else 0))
+
+
+def by_length(rows: DataFrame) -> dict[int, tuple[DataFrame, int]]:
+    """The rows of each vector length and their number, as only equally long vectors compare."""
+    length = F.size("vector")
+    return {r.length: (rows.filter(length == r.length), r["count"])
+            for r in rows.groupBy(length.alias("length")).count().orderBy("length").collect()}
 
 
 def sampled(key: str, size: int, rows: int) -> Column:
@@ -25,9 +30,9 @@ def sampled(key: str, size: int, rows: int) -> Column:
     return F.xxhash64(key) <= F.lit(size * (1 << 64) // max(size, rows) - (1 << 63) - 1)
 
 
-def vector_sample(rows: DataFrame, size: int = SAMPLE_ROWS) -> np.ndarray:
-    """About ``size`` vectors, taken by the hash of their id."""
-    taken = rows.filter(sampled("id", size, rows.count())).orderBy("id")
+def vector_sample(rows: DataFrame, n_rows: int, size: int = SAMPLE_ROWS) -> np.ndarray:
+    """About ``size`` of ``n_rows`` vectors, taken by the hash of their id."""
+    taken = rows.filter(sampled("id", size, n_rows)).orderBy("id")
     return np.array([r.vector for r in taken.collect()], dtype=float)
 
 

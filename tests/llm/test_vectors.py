@@ -20,18 +20,33 @@ def made_up_vectors():
 ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [float("inf")] + [1.0] * 15]
 
 
+def plain_groups(vectors, min_cosine=0.9):
+    """Links per vector and the smallest member of its group, from all pairs."""
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit[:, None] * unit).sum(axis=2) >= min_cosine
+    group = np.arange(len(unit))
+    while (group != (low := np.where(near, group, len(unit)).min(axis=1))).any():
+        group = low
+    return near.sum(axis=1) - 1, group
+
+
 def test_groups_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(grid_dedup, "BLOCK_ROWS", 50)  # so that cells are split
+    monkeypatch.setattr(grid_dedup, "HOME_ROWS", 40)  # so that cells are split
+    monkeypatch.setattr(grid_dedup, "VISITOR_ROWS", 70)
+    monkeypatch.setattr(grid_dedup, "_PLACED", 500)
     vectors = made_up_vectors()
-    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors + ODD)], "vec_id long, embedding array<double>, cell int")
+    vectors += vectors[:300:7] + [vectors[-1]] * 150  # exact copies
+    short = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [2.0, 0.0]]
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors + ODD + short)], "vec_id long, embedding array<double>, cell int")
     found = {r.vec_id: r for r in grid_dedup.vector_groups(table).collect()}
-    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = unit @ unit.T >= 0.9
-    links = near.sum(axis=1) - 1
+    links, groups = plain_groups(vectors)
     got = np.array([found[i].n_links for i in range(len(vectors))])
     assert (got <= links).all() and got.sum() >= 0.99 * links.sum()
-    assert len(found) == len(vectors) + len(ODD) and all(found[i].kept == (found[i].component_id == i) for i in found)
-    assert all(found[len(vectors) + i].n_links == 0 and found[len(vectors) + i].kept for i in range(len(ODD)))
+    assert np.mean([found[i].component_id == groups[i] for i in range(len(vectors))]) >= 0.99
+    assert len(found) == len(vectors) + len(ODD) + len(short) and all(found[i].kept == (found[i].component_id == i) for i in found)
+    odd, first = range(len(vectors), len(vectors) + len(ODD)), len(vectors) + len(ODD)
+    assert all(found[i].n_links == 0 and found[i].kept for i in odd)
+    assert [(found[first + i].n_links, found[first + i].component_id - first) for i in range(4)] == [(2, 0), (2, 0), (0, 2), (2, 0)]
     assert grid_dedup.vector_groups(table.limit(0)).count() == 0
 
 
@@ -39,7 +54,7 @@ def test_search_against_all_rows(spark, monkeypatch):
     monkeypatch.setattr(hash_search, "SHARD_ROWS", 200)
     vectors = made_up_vectors()
     rows = usable_vectors(spark.createDataFrame(list(enumerate(vectors + ODD)), "vec_id long, embedding array<double>"))
-    assert rows.count() == len(vectors)
+    assert rows.count() == len(vectors) + 1  # with the short one, which is near to none
     found = hash_search.nearest_neighbours(rows, rows.filter("id % 20 = 0")).collect()
     points, right = np.array(vectors), 0
     for query in range(0, len(vectors), 20):
