@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from reelscore.llm.tokens import byte_pair_encoder, vocabulary_path
+from reelscore.llm.tokens import byte_pair_encoder, encode_all, vocabulary_path
 from reelscore.sources.tables import read_table
 
 TIERS = (256, 512, 1024, 2048)
@@ -88,9 +88,12 @@ class TierPacker:
 
 
 def pack_documents(docs: DataFrame, rank_file: str, tiers: tuple[int, ...] = TIERS, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", added: str | None = None) -> DataFrame:
     """Pack every document; one row per piece, with its ids.
 
+    ``added`` is the tokenizer's JSON description, if strings of its added
+    tokens in a text are to become those tokens; see ``byte_pair_encoder``.
+
     Columns: the document id, ``start`` and ``length`` of the piece in the
     document's ids, ``ids`` (little-endian unsigned 32-bit, the layout that
     training loaders map), ``doc_tokens``, ``sequence_id``, ``offset`` in the
@@ -110,7 +113,7 @@ def pack_documents(docs: DataFrame, rank_file: str, tiers: tuple[int, ...] = TIE
         StructField("tier", IntegerType()), StructField("step_group", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = byte_pair_encoder(rank_file), TierPacker(tiers)
+        encoder, packer = byte_pair_encoder(rank_file, added), TierPacker(tiers)
         first = TaskContext.get().partitionId() << _PARTITION_BITS
         made, by_tier, rows, held, arrow_id = 0, dict.fromkeys(tiers, 0), [], 0, pa.int64()
 
@@ -140,7 +143,7 @@ def pack_documents(docs: DataFrame, rank_file: str, tiers: tuple[int, ...] = TIE
         for read in batches:
             arrow_id = read.schema.field(0).type
             for doc_id, text in zip(read.column(0), read.column(1), strict=True):
-                ids = encoder.encode_ordinary(text.as_py() or "")
+                ids = encode_all(encoder, text.as_py() or "")
                 ids.append(end_id)
                 place(packer.add(doc_id.as_py(), np.array(ids, dtype=np.uint32)))
                 if held > 1 << 20:
@@ -154,7 +157,8 @@ def pack_documents(docs: DataFrame, rank_file: str, tiers: tuple[int, ...] = TIE
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens; one row per piece with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"),
+                            added=vocabulary_path("byte_bpe_50k.json"))
     return packing_digest(pieces)
 
 

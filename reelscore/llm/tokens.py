@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -19,12 +20,22 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=4)
-def byte_pair_encoder(path: str) -> tiktoken.Encoding:
+def byte_pair_encoder(path: str, added: str | None = None) -> tiktoken.Encoding:
     """The encoder of a rank file, loaded once per Python worker.
 
-    It knows no special tokens, so their strings inside a text are encoded as
-    ordinary text and no document can inject a control token.
+    ``added`` is the path of the tokenizer's JSON description, whose added
+    tokens (such as the mark between documents) ``encode_all`` then finds in a
+    text.  Without it, their strings are encoded as ordinary text.
     """
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    special = {}
+    if added:
+        with open(added, encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_all(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text in which the encoder's added tokens count as such."""
+    return encoder.encode(text, allowed_special="all", disallowed_special=())

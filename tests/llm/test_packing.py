@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from reelscore.llm.packing import TierPacker, pack_documents
 from reelscore.llm.tokens import byte_pair_encoder, vocabulary_path
@@ -56,3 +57,13 @@ def test_only_the_last_sequence_has_a_gap(pool):
     made += packer.pack(last=True)
     gaps = [tier - sum(p[0] for p in sequence) for tier, sequence in made]
     assert all(gap == 0 for gap in gaps[:-1]) and gaps[-1] >= 0
+
+
+def test_ids_equal_those_of_the_tokenizer(spark):
+    texts = ["", "plain words", "ends<|endoftext|>", "<|endoftext|><|endoftext|> twice", "naïve 🦉\r\n\tit's 12,345 <|endof|>", "x" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pack_documents(docs.coalesce(1), vocabulary_path(RANKS), added=vocabulary_path("byte_bpe_50k.json")).orderBy("doc_id", "start").collect()
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    for doc_id, text in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in found if r.doc_id == doc_id])
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
