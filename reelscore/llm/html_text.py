@@ -37,9 +37,11 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 MENU_TAGS = 5  # a block with as many tags and no text outside links is a menu, wherever it stands
 COMPARABLE = 0.25  # part of the heart's characters that a neighbour needs
-MARKED = 0.25  # what the density of a marked block, and of all in it, is multiplied by
+# What the density of a marked block, and of all in it, is multiplied by: less if its whole name is such a word.
+MARKED, NAMED = 0.25, 0.02
 HEAD_PARTS = frozenset("base head html link meta noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 # Blocks that say nothing about what they hold.
 CONTAINERS = frozenset("body center details dialog div fieldset form header html main table td th".split())
 
@@ -52,7 +54,7 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.chars, self.linked, self.tags = [-1], [0], [0], [1]
-        self.kind, self.marked, self.weight = [("", "")], [False], [1.0]  # kind: element and class
+        self.kind, self.mark, self.weight = [("", "")], [1.0], [1.0]  # kind: element and class
         self.pieces: list[tuple[int, str]] = []  # block, text; an edge has the text ""
         self.open: list[tuple[str, int]] = []  # element, its block; -1 for what is left out
         self.links = 0
@@ -77,11 +79,11 @@ class PageBlocks(HTMLParser):
         shown = tag in ("html", "body", "main", "article") or all(name != "hidden" for name, _ in attrs)
         if block < 0 or tag in NOT_TEXT or not shown:
             self.open.append((tag, -1))
-        elif (marked := self._marked(tag, attrs)) or tag in BLOCKS:
+        elif (mark := self._mark(tag, attrs)) < 1 or tag in BLOCKS:
             self.parent.append(block)
             self.kind.append((tag, dict(attrs).get("class") or ""))
-            self.marked.append(marked)
-            self.weight.append(self.weight[block] * (MARKED if marked else 1))
+            self.mark.append(mark)
+            self.weight.append(self.weight[block] * mark)
             for sums, first in ((self.chars, 0), (self.linked, 0), (self.tags, 1)):
                 sums.append(first)
             self.open.append((tag, len(self.parent) - 1))
@@ -91,13 +93,17 @@ class PageBlocks(HTMLParser):
         if tag in BLOCKS:
             self.pieces.append((max(0, self._block()), ""))
 
-    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> float:
+        """What the density of an element counts for by its names; 1 if they say nothing against it."""
         if tag in ("html", "body", "main", "article"):
-            return False
+            return 1
         if tag == "header":  # of the page; an article's own header is part of it
-            return not any(name in ("article", "main") for name, _ in self.open)
-        return tag == "form" or any(name in ("class", "id", "role") and not MARKS.isdisjoint(_WORDS.findall((value or "").lower()))
-                                    for name, value in attrs)
+            return 1 if any(name in ("article", "main") for name, _ in self.open) else MARKED
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        if not MARKS.isdisjoint(names.split()):
+            return NAMED
+        # A longer name that holds such a word may say what a wrapper has beside the article, and means little on a paragraph.
+        return MARKED if tag == "form" or tag not in PARAGRAPHS and not MARKS.isdisjoint(_WORDS.findall(names)) else 1
 
     def _leave_head(self) -> None:
         """The head's end tag may be missing: it ends before the first thing that it cannot hold."""
@@ -156,7 +162,7 @@ class PageBlocks(HTMLParser):
         size = COMPARABLE * max(self.chars[largest], paragraphs)
 
         def stands_out(i: int) -> bool:
-            return density[i] * (MARKED if self.marked[i] else 1) >= density[body] and self.chars[i] >= size
+            return density[i] * self.mark[i] >= density[body] and self.chars[i] >= size
 
         def belongs(i: int, beside: int) -> bool:
             """Whether a block is part of the article, as is the block ``beside`` it."""
@@ -166,7 +172,7 @@ class PageBlocks(HTMLParser):
                 return False
             if stands_out(i) and (children[i] or not children[beside]):
                 return True
-            if self.marked[i]:
+            if self.mark[i] < 1:
                 return False
             if i < beside and level[i] < level[beside] and 2 * titles[i] >= self.chars[i] > self.linked[i]:
                 return True
@@ -182,14 +188,14 @@ class PageBlocks(HTMLParser):
         whole = {i for i in children[heart] if belongs(i, largest)} if spread else {path[article]}
         if spread and whole:  # short plain blocks between its parts
             first, last = min(whole), max(whole)
-            whole |= {i for i in children[heart] if first < i < last and not (self.marked[i] or children[i])
+            whole |= {i for i in children[heart] if first < i < last and not (self.mark[i] < 1 or children[i])
                       and self.chars[i] > self.linked[i]}
         texts = {i for i in path if i == heart or own[i] >= max(size, 1)}
         for below, above in zip(path[article:], path[article + 1:], strict=False):
             whole |= {i for i in children[above] if i != below and i not in frame and belongs(i, below)}
         on_path = set(path)
         for i in range(n):
-            if parent[i] in whole and (i in on_path or not self.marked[i] or stands_out(i)):
+            if parent[i] in whole and (i in on_path or self.mark[i] == 1 or stands_out(i)):
                 whole.add(i)
         return whole | texts
 

@@ -58,6 +58,20 @@ def test_article_text_is_never_left_out(page, more):
     assert main_text(page.format(STORY)) == f"T\n{STORY_TEXT}{more}"
 
 
+SHORT = "A short report on the new bridge over the river, which opened on Monday morning."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<body><article><p>{SHORT}</p></article><div class='sidebar'><p>{LONG}</p><p>{LONG}</p></div>", SHORT),
+    (f"<body><div class='post'><p>{SHORT}</p></div><div class='cookie'><p>{CONSENT}</p><p>{CONSENT}</p></div>", SHORT),
+    (f"<body><div><h1>T</h1><div>{LONG}</div><div>{LONG}</div><div>The end.</div></div>", f"T\n{LONG}\n{LONG}\nThe end."),
+    (f"<body><article><p>{LONG}</p><p class='social-policy'>{SHORT}</p><p>{LONG}</p></article>", f"{LONG}\n{SHORT}\n{LONG}"),
+    (f"<body><div class='popup'><p>{LONG}</p></div>", LONG),
+])
+def test_names_of_blocks(page, text):
+    assert main_text(page) == text.replace(" \n", "\n").strip()
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "text") == "text"
     assert len(main_text("<p>word word</p>" * 50_000).split("\n")) == 50_000
