@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.columns import title_year
 from reelscore.operators import profiling, quality
 from reelscore.operators.materialize import exact_rank, materialize
-from reelscore.plans.holdout import ENRICHED_COLUMNS, HOLDOUT_SPLIT_CTE, holdout, train_rows, valid_ratings
+from reelscore.plans.holdout import ENRICHED_COLUMNS, HOLDOUT_SPLIT_CTE, holdout, train_ratings, train_rows, valid_ratings
 
 # Total order of training rows used for previews and chunked processing.
 ROW_ORDER = ["user_id", "movie_id", "ts", "rating", "title", "genres"]
@@ -19,12 +19,12 @@ ROW_ORDER = ["user_id", "movie_id", "ts", "rating", "title", "genres"]
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per 1/8-star bin of their mean training rating."""
-    return profiling.mean_histogram(train_rows(spark, data_dir), "user_id", count_name="users")
+    return profiling.mean_histogram(train_ratings(spark, data_dir), "user_id", count_name="users")
 
 
 def movie_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per 1/8-star bin of their mean training rating."""
-    return profiling.mean_histogram(train_rows(spark, data_dir), "movie_id", count_name="movies")
+    return profiling.mean_histogram(train_ratings(spark, data_dir), "movie_id", count_name="movies")
 
 
 def year_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,13 @@ def drama_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_mean_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with its user's mean rating rounded to an eighth."""
-    rows = train_rows(spark, data_dir).select("user_id", "movie_id", "rating", "ts")
-    return profiling.with_group_mean_bin(rows, "user_id", out="user_mean_bin").select(
+    return profiling.with_group_mean_bin(train_ratings(spark, data_dir), "user_id", out="user_mean_bin").select(
         "user_id", "movie_id", "rating", "ts", "user_mean_bin")
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training user: rows, mean rating, first and last ts, distinct movies."""
-    return profiling.user_stats(train_rows(spark, data_dir))
+    return profiling.user_stats(train_ratings(spark, data_dir))
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import RATING_SCALE, utc_year
 from reelscore.operators.backtesting import backtest
-from reelscore.operators.cleaning import RATING_COLUMNS, enrich_ratings
+from reelscore.operators.cleaning import RATING_COLUMNS
 from reelscore.operators.effects import LAMBDA_GRID, fit_effects, with_model_keys
 from reelscore.operators.snapshots import save_table, tables_dir
-from reelscore.plans.holdout import ENRICHED_COLUMNS, attach_catalogue, catalogue, enriched, holdout, remember, split_rows
+from reelscore.plans.holdout import catalogue, enriched, holdout, remember, split_rows
 from reelscore.plans.models import best_slot, evaluation, saved_model, score_rows, score_with_model, sweep_rmse
 from reelscore.sources.lines import parse_rating_lines
 from reelscore.sources.tables import RATING_LINES, read_table
@@ -30,12 +30,9 @@ def inner_split_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick lambda on an inner split of train, fit all of train with it, report the outer validation RMSE."""
     def build():
         outer = holdout(spark, data_dir)
-        # Train rows carry the catalogue's title and genres; the inner split works on the
-        # four rating columns and attaches them again just before it writes.
-        inner = split_rows(outer.train.select(*RATING_COLUMNS), seed=INNER_SEED, name="inner-holdout",
-                           finish=attach_catalogue(catalogue(spark, data_dir)))
-        inner_fit = fit_effects(inner.train, LAMBDA_GRID, name="inner-effects")
-        sweep = sweep_rmse(score_rows(inner_fit, inner.validation), LAMBDA_GRID)
+        inner = split_rows(outer.ratings("train"), seed=INNER_SEED, name="inner-holdout", catalogue=outer.catalogue)
+        inner_fit = fit_effects(inner.ratings("train"), LAMBDA_GRID, name="inner-effects", movies=inner.movies)
+        sweep = sweep_rmse(score_rows(inner_fit, inner.ratings("validation")), LAMBDA_GRID)
         lam = LAMBDA_GRID[best_slot(sweep)]
         inner_rmse = dict(sweep)[lam]
         # The outer evaluation has fitted all of train at every lambda already.
@@ -54,9 +51,9 @@ def effect_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     ev = evaluation(spark, data_dir)
     parsed, _ = parse_rating_lines(read_table(spark, data_dir, RATING_LINES))
-    new_rows = enrich_ratings(parsed.filter(F.col("rating").isin(*RATING_SCALE)), catalogue(spark, data_dir))
-    combined = holdout(spark, data_dir).train.unionByName(new_rows.select(*ENRICHED_COLUMNS))
-    refit = fit_effects(combined, (ev.best_lambda,), name="refresh")
+    new_rows = parsed.filter(F.col("rating").isin(*RATING_SCALE)).select(*RATING_COLUMNS)
+    combined = holdout(spark, data_dir).ratings("train").unionByName(new_rows)
+    refit = fit_effects(combined, (ev.best_lambda,), name="refresh", movies=catalogue(spark, data_dir))
     return save_table(refit.tables(0), f"{tables_dir(spark, 'model-refresh', data_dir, out_dir)}/effects")
 
 

@@ -89,3 +89,17 @@ def test_each_sweep_slot_equals_a_single_fit(small_split):
     a = {r["user_id"]: r["b"][1] for r in grid.user.collect()}
     b = {r["user_id"]: r["b"][0] for r in single.user.collect()}
     assert a == pytest.approx(b)
+
+
+def test_titles_beside_the_ratings_give_the_same_fit(spark, small_split):
+    ratings, lams = small_split.ratings("train"), (0.0, 2.5, 7.0)
+    beside = fit_effects(ratings, lams, name="small-beside", movies=spark.createDataFrame(ITEMS, "movie_id long, title string, genres string"))
+    within = fit_effects(small_split.train, lams, name="small-within")
+    for stage in ("movie", "user", "year", "drama"):
+        a, b = ({r[0]: (r["n"], r["b"]) for r in getattr(fit, stage).collect()} for fit in (beside, within))
+        assert a.keys() == b.keys()
+        assert all(a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1]) for k in a)
+    one = beside.at(1)
+    got = one.attach(ratings).select("ts", one.predictions(0).alias("p"))
+    expected = within.attach(small_split.train).select("ts", within.predictions(1).alias("p"))
+    assert {r["ts"]: r["p"] for r in got.collect()} == pytest.approx({r["ts"]: r["p"] for r in expected.collect()})

@@ -63,6 +63,15 @@ def test_same_split_under_any_partitioning(spark, data_root):
     assert results[0] == results[1] == results[2]
 
 
+def test_readers_of_validation_ratings_read_the_candidates_alone(spark, data_root):
+    from reelscore.plans.holdout import holdout
+    split = holdout(spark, f"{data_root}/sf0.001")
+    assert split.ratings("validation").count() == split.validation.count() > 0
+    assert all("holdout-candidates" in path for path in split.ratings("validation").inputFiles())
+    stored = spark.read.parquet(next(path for path in split.ratings("train").inputFiles() if "candidates" not in path))
+    assert "title" not in stored.columns and "genres" not in stored.columns
+
+
 def test_repeated_rows_in_the_boundary_bucket(spark):
     # One row repeated many times sits at the quota boundary; the count of candidates stays exact.
     data = [(1, 1, 3.0, 5, "a (2000)", "Drama")] * 40 + [(u, 2, 3.0, u, "b (2001)", "Comedy") for u in range(2, 62)]
