@@ -42,21 +42,33 @@ def _backtest_slots(rows: DataFrame, cutoffs: list[int], lam: float, name: str)
     def earlier(k: int, value: Column) -> Column:
         return F.when(F.col("rating_year") < cutoffs[k], value).otherwise(0)
 
+    def counts() -> list[Column]:
+        return _slots(n, lambda k: F.sum(earlier(k, F.lit(1))).alias(f"n{k}"))
+
     per_movie = materialize(rows.groupBy("movie_id").agg(
-        *_slots(n, lambda k: F.sum(earlier(k, F.lit(1))).alias(f"n{k}")),
-        *_slots(n, lambda k: F.sum(earlier(k, F.col("rating"))).alias(f"s{k}"))), f"{name}-movie-sums")
-    totals = per_movie.agg(*[F.sum(c).alias(c) for c in per_movie.columns if c != "movie_id"]).first()
+        *counts(), *_slots(n, lambda k: F.sum(earlier(k, F.col("rating"))).alias(f"s{k}")),
+        F.min(F.struct("year", "drama")).alias("keys")), f"{name}-movie-sums")
+    totals = per_movie.agg(*[F.sum(c).alias(c) for c in per_movie.columns if c not in ("movie_id", "keys")]).first()
     mu = [totals[f"s{k}"] / totals[f"n{k}"] for k in range(n)]
     means = F.array(*[F.lit(m) for m in mu])
 
     movie = materialize(_offsets(_regroup(per_movie.withColumn("mu", means), ["movie_id"], n, "mu"), "movie_id", n, lam), f"{name}-movie")
-    residual = rows.join(movie.withColumnRenamed("b", "b_i"), "movie_id")
-    cells = materialize(residual.groupBy("user_id", "year", "drama").agg(
-        *_slots(n, lambda k: F.sum(earlier(k, F.lit(1))).alias(f"n{k}")),
-        *_slots(n, lambda k: F.sum(earlier(k, F.col("rating") - F.lit(mu[k]) - F.col("b_i")[k])).alias(f"s{k}"))), f"{name}-cells")
-    user = materialize(_offsets(_regroup(cells, ["user_id"], n), "user_id", n, lam), f"{name}-user")
-    year_drama = materialize(_regroup(cells.join(user.withColumnRenamed("b", "b_u"), "user_id"), ["year", "drama"], n, "b_u"),
-                             f"{name}-year-drama")
+    # Ratings go to their user's task; sums per slot are made there and not shuffled.  Each user
+    # keeps the number of ratings per release year and Drama flag, which stands for the rows in later stages.
+    residual = rows.join(movie.withColumnRenamed("b", "b_i"), "movie_id").drop("movie_id").repartition("user_id")
+    cells = residual.groupBy("user_id", "year", "drama").agg(
+        *counts(), *_slots(n, lambda k: F.sum(earlier(k, F.col("rating") - F.lit(mu[k]) - F.col("b_i")[k])).alias(f"s{k}")))
+    cell = F.struct("year", "drama", *[f"n{k}" for k in range(n)])
+    per_user = materialize(cells.groupBy("user_id").agg(
+        *_slots(n, lambda k: F.sum(f"n{k}").alias(f"n{k}")), *_slots(n, lambda k: F.sum(f"s{k}").alias(f"s{k}")),
+        F.collect_list(cell).alias("cells")), f"{name}-user-sums")
+    user = _offsets(per_user, "user_id", n, lam)
+    taken = _offsets(per_user, "cells", n, lam).select("b", F.explode("cells").alias("c")).groupBy("c.year", "c.drama").agg(
+        *_slots(n, lambda k: F.lit(0).alias(f"n{k}")),
+        *_slots(n, lambda k: F.sum(-F.col(f"c.n{k}") * F.coalesce(F.col("b")[k], F.lit(0.0))).alias(f"s{k}")))
+    left = per_movie.join(movie, "movie_id").select("keys.*", *_slots(n, lambda k: F.col(f"n{k}")), *_slots(
+        n, lambda k: (F.col(f"s{k}") - F.col(f"n{k}") * (F.lit(mu[k]) + F.coalesce(F.col("b")[k], F.lit(0.0)))).alias(f"s{k}")))
+    year_drama = materialize(_regroup(left.unionByName(taken), ["year", "drama"], n), f"{name}-year-drama")
     year = _offsets(_regroup(year_drama, ["year"], n), "year", n, lam).toDF("_year", "b_y")
     same_year = F.col("year").eqNullSafe(F.col("_year"))
     drama = _offsets(_regroup(year_drama.join(year, same_year), ["drama"], n, "b_y"), "drama", n, lam)
@@ -81,7 +93,8 @@ def _backtest_slots(rows: DataFrame, cutoffs: list[int], lam: float, name: str)
 def backtest(rows: DataFrame, lam: float, name: str = "backtest") -> DataFrame:
     """Fit on all earlier ratings and score each rating year but the first.
 
-    ``rows`` holds user_id, movie_id, rating, rating_year, year and drama.
+    ``rows`` holds user_id, movie_id, rating, rating_year, year and drama,
+    the last two the same in all rows of a movie.
     Rows without a rating year are left out.  A row lacking any offset is
     unscored; ``mean_rmse`` is the error of the plain mean on the scored rows.
     """
