@@ -61,6 +61,20 @@ def test_product_sums_do_not_depend_on_blocks_and_parts(spark):
         assert found == {(i, j): pytest.approx(expected[i, j]) for i, j in zip(*np.nonzero(np.triu(expected, 1)))}
 
 
+def test_only_the_strongest_products_leave_a_task(spark):
+    rng = np.random.default_rng(3)
+    weights = rng.integers(-2, 3, size=(30, 23)) / 30  # small whole steps, so that many sums tie
+    rows = spark.createDataFrame([(u, m, float(weights[u, m])) for u, m in zip(*map(np.ndarray.tolist, np.nonzero(weights)))],
+                                 "user_id long, number long, weight double")
+    exact = np.round(weights.T @ weights, 9)
+    for block in (4096, 6):
+        found = [(r.low, r.high) for r in product_sums(rows, 23, rows.count(), block, strongest=2).collect()]
+        for movie in range(23):
+            best = sorted((-exact[movie, other], other) for other in range(23) if other != movie and exact[movie, other] > 0)[:2]
+            assert {(min(movie, other), max(movie, other)) for _, other in best} <= set(found)
+        assert len(found) == len(set(found)) < np.count_nonzero(np.triu(exact, 1) > 0)
+
+
 def test_similar_movies_ties_and_flat_ratings(spark):
     titles = spark.createDataFrame([(m, f"Harbor {m}") for m in (1, 2, 3, 4, 5)], "movie_id long, title string")
     # Movies 1, 2 and 3 are liked by both users, 4 is disliked; 9 is in no catalogue; user 8 rates all alike.
