@@ -12,13 +12,13 @@ where the prefix is frequent, since no phrase is more frequent than its beginnin
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.operators.materialize import materialize
@@ -27,7 +27,7 @@ from reelscore.sources.tables import read_table
 MIN_COUNT = 10  # rarer phrases are no candidates
 ABSORBED_PERCENT = 50  # a phrase that lies in a longer one this often is left to the longer one
 LISTED = 2000
-BROADCAST_PREFIXES = 1 << 22  # up to so many common prefixes (8 bytes each) every task gets them all; beyond, the runs are shuffled
+SIEVE_WORDS = 1 << 23  # most words of 64 bits that tell common phrases from rare ones in every task
 
 # Piece separators become line feeds and tabs blanks; words are what lies between them.
 _SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
@@ -178,6 +178,29 @@ def count_in_tries(capacity: int):
     return run
 
 
+def short_key(phrase: str | Column) -> Column:
+    """A 40-bit number for a phrase of a language: its upper bytes are zero, which a shuffle compresses away."""
+    return F.shiftrightunsigned(F.xxhash64("lang", phrase), 24)
+
+
+def common_keys(counts: DataFrame, min_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter for rows whose ``key`` may occur ``min_count`` times, from the rows (key, n) of all tasks.
+
+    It keeps every such row and a few others.  The keys are bits in words of
+    64, a few bytes for each, so every task gets them all and the rows that are
+    filtered are not shuffled.  Beyond ``SIEVE_WORDS`` words keys share bits, and more rare rows stay.
+    """
+    keys = materialize(counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), "common-prefixes")
+    words = min(SIEVE_WORDS, keys.count() // 4 + 1)
+    word, bit = F.pmod("key", F.lit(words)).alias("word"), F.pmod(F.floor(F.col("key") / words), F.lit(64)).cast("int").alias("bit")
+    sieve = F.broadcast(keys.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.select("*", word, bit).join(sieve, "word").filter("getbit(bits, bit) = 1").drop("word", "bit", "bits")
+
+    return keep
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1 << 20) -> DataFrame:
     """(lang, phrase, n) of all phrases of one to three words that occur ``min_count`` times; phrase '' counts all words.
 
@@ -185,21 +208,19 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, capacity: int = 1
     """
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     runs = texts.mapInArrow(count_in_tries(capacity), "lang string, prefix string, n long, thirds string")
-    runs = materialize(runs.withColumn("key", F.xxhash64("lang", "prefix")), "phrase-runs")
+    runs = materialize(runs, "phrase-runs").withColumn("key", short_key("prefix"))  # random numbers would double the files
     # Most prefixes are rare.  Summing up by a number sorts them out cheaply; two that share it only make it look more common.
-    common = materialize(runs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), "common-prefixes")
-    if common.count() <= BROADCAST_PREFIXES:
-        common = F.broadcast(common)
+    common = common_keys(runs, min_count)
     # A row stands for its prefix (third word '') and for all phrases that extend it.  The last two
     # words of a frequent phrase are a common prefix as well, so the keys of those are looked up too.
     alone = F.array(F.lit(""))
     thirds = F.when(F.col("thirds") == "", alone).otherwise(F.concat(alone, F.split("thirds", " ")))
     word, ending, whole = F.substring_index("third", "\t", 1), F.substring_index("prefix", " ", -1), F.col("third") == ""
-    phrases = runs.join(common, "key").select("lang", "prefix", "n", "key", F.explode(thirds).alias("third")).select(
+    phrases = common(runs).select("lang", "prefix", "n", "key", F.explode(thirds).alias("third")).select(
         "lang", F.when(whole, F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", word)).alias("phrase"),
-        F.when(whole, F.col("key")).otherwise(F.xxhash64("lang", F.concat_ws(" ", ending, word))).alias("key"),
+        F.when(whole, F.col("key")).otherwise(short_key(F.concat_ws(" ", ending, word))).alias("key"),
         F.when(whole, F.col("n")).when(F.col("third").contains("\t"), F.substring_index("third", "\t", -1).cast("long")).otherwise(1).alias("n"))
-    counted = phrases.join(common, "key").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counted = common(phrases).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counted.filter(F.col("n") >= min_count)
 
 
@@ -219,19 +240,19 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, absorbed_percent:
     spaces = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit("")))
     candidates = counts.withColumn("cuts", spaces).filter("cuts > 0")
     cut = candidates.select("lang", "phrase", "cuts", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("cuts"))).alias("k"))
-    cut = cut.select("*", F.expr("substring_index(phrase, ' ', k)").alias("head"), F.expr("substring_index(phrase, ' ', k - cuts - 1)").alias("tail"))
+    head, tail = (F.expr(f"substring_index(phrase, ' ', {words})") for words in ("k", "k - cuts - 1"))
 
     def known(part: str, n: str) -> DataFrame:
         return counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(n))
 
     a, l, r = (F.col(c).cast("decimal(19,0)") for c in ("a", "l", "r"))
     score = F.expr("CAST(1000000 AS DECIMAL(38,0)) * aa div lr")
-    scored = (cut.join(known("head", "l"), ["lang", "head"]).join(known("tail", "r"), ["lang", "tail"])
+    scored = (cut.withColumn("head", head).join(known("head", "l"), ["lang", "head"]).drop("head").withColumn("tail", tail).join(known("tail", "r"), ["lang", "tail"])
               .withColumn("aa", a * a).withColumn("lr", l * r)
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("weakest")))
     # A phrase inside a much longer one also lies in one that is a single word longer and at least as frequent.
-    inside = (cut.filter("cuts > 1 AND k = cuts").select("lang", F.col("head").alias("phrase"), F.col("a").alias("longer"))
-              .unionByName(cut.filter("cuts > 1 AND k = 1").select("lang", F.col("tail").alias("phrase"), F.col("a").alias("longer")))
+    inside = (cut.filter("cuts > 1 AND k = cuts").select("lang", head.alias("phrase"), F.col("a").alias("longer"))
+              .unionByName(cut.filter("cuts > 1 AND k = 1").select("lang", tail.alias("phrase"), F.col("a").alias("longer")))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     free = scored.join(inside, ["lang", "phrase"], "left").filter(
         F.coalesce(F.col("longer") * 100 < F.col("a") * absorbed_percent, F.lit(True)))

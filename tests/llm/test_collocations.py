@@ -66,6 +66,14 @@ def test_matches_sql_on_odd_rows(spark, capacity, monkeypatch):
     assert collocations.collocations(docs.limit(0)).isEmpty()
 
 
+def test_stored_runs_hold_no_random_numbers(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(collocations, "materialize", lambda df, name: stored.setdefault(name, df))
+    collocations.phrase_counts(spark.createDataFrame([("same old sea " * 12, "en")], "text string, lang string")).collect()
+    assert stored["phrase-runs"].columns == ["lang", "prefix", "n", "thirds"]
+    assert 0 <= stored["common-prefixes"].agg({"key": "min"}).first()[0] <= stored["common-prefixes"].agg({"key": "max"}).first()[0] < 1 << 40
+
+
 def test_all_documents_match_sql(spark, data_root):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS FROM '{data_root}/sf0.001/documents.parquet'")
