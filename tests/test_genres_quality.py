@@ -28,6 +28,16 @@ def test_multi_hot_keeps_rows_and_counts(spark):
     assert sums == [e.n for e in vocab]
 
 
+def test_ratings_per_movie_and_the_catalogue_give_the_same_features(spark):
+    lists = {"Drama|Noir": 3, "Drama": 2, "noir": 4, None: 2, "(no genres listed)": 1}
+    rows = spark.createDataFrame([(k,) for k, n in lists.items() for _ in range(n)], "genres string")
+    movies = spark.createDataFrame([*lists.items(), ("Western", 0)], "genres string, ratings long")
+    vocab = g.build_vocabulary(movies.filter("ratings > 0"), rows="ratings")
+    assert sorted(map(tuple, vocab.collect())) == sorted(map(tuple, g.build_vocabulary(rows).collect()))
+    plain, short = (sorted((str(r.genres), r.flags) for r in g.multi_hot(rows, vocab, movies=m).collect()) for m in (None, movies))
+    assert plain == short and len(plain) == 12
+
+
 def test_explode_genres_round_trip(spark):
     cat = spark.createDataFrame([(1, "a|b||c"), (2, None), (3, "")], "movie_id long, genres string")
     rows = g.explode_genres(cat).collect()
