@@ -61,9 +61,18 @@ def word_patterns(word: str) -> list[int]:
             for p in (run + "$", *(run[:n] for n in PREFIX_LETTERS if len(run) >= n))]
 
 
+_MIX = 0x9E3779B1  # odd, so that a repeat's id leads back to its pattern
+_UNMIX = pow(_MIX, -1, 1 << 32)
+
+
 def repeated(pattern: int, times: int) -> int:
     """Id of the pattern "so many different words of the text follow ``pattern``"."""
-    return (pattern * 0x9E3779B1 + times) & 0xFFFFFFFF
+    return (pattern * _MIX + times) & 0xFFFFFFFF
+
+
+def repeating(repeat: int, times: int) -> int:
+    """The pattern whose ``repeated`` id is ``repeat``."""
+    return (repeat - times) * _UNMIX & 0xFFFFFFFF
 
 
 class PatternsOfWords(dict):
@@ -71,14 +80,13 @@ class PatternsOfWords(dict):
 
     def __init__(self, wanted: dict[int, float] | None = None) -> None:
         self.wanted = wanted
+        self.useful = None if wanted is None else wanted.keys() | {repeating(p, times) for p in wanted for times in REPEATS}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
         found = dict.fromkeys(word_patterns(word))
-        if self.wanted is not None:
-            found = [p for p in found if p in self.wanted or any(repeated(p, times) in self.wanted for times in REPEATS)]
-        self[word] = tuple(found)
+        self[word] = tuple(found if self.useful is None else filter(self.useful.__contains__, found))
         return self[word]
 
     def of(self, text: str | None) -> set[int]:

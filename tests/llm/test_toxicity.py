@@ -64,3 +64,13 @@ def test_cut_lies_between_the_classes():
     margins, toxic = np.array([-3.0, -1.0, 0.5, 2.0, 2.0]), np.array([False, False, True, True, True])
     assert best_cut(margins, toxic) == -0.25 and best_cut(margins, ~toxic) <= -3.0 + 1.0
     assert best_cut(margins, toxic | True) == 0.0 and best_cut(np.zeros(5), toxic) == 0.0
+
+
+def test_a_word_keeps_the_patterns_that_only_count_when_repeated():
+    from reelscore.llm.toxicity import REPEATS, PatternsOfWords, pattern_id, repeated, repeating
+    stem = pattern_id("spam")
+    assert all(repeating(repeated(stem, times), times) == stem for times in REPEATS)
+    patterns = PatternsOfWords({repeated(stem, 2): 1.0, pattern_id("eggs$"): 1.0})
+    assert patterns["spammer"] == (stem,) and patterns["ham"] == ()
+    assert patterns.of("spammer spammed eggs") == {repeated(stem, 2), pattern_id("eggs$")}
+    assert patterns.of("spammer ham") == set()
