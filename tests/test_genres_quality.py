@@ -38,6 +38,19 @@ def test_ratings_per_movie_and_the_catalogue_give_the_same_features(spark):
     assert plain == short and len(plain) == 12
 
 
+def test_flags_joined_to_movies_equal_flags_of_the_ratings(spark):
+    movies = spark.createDataFrame([(1, "A (1990)", "Drama|Noir"), (2, "B (1991)", None), (3, "C (1992)", "(no genres listed)")],
+                                   "movie_id long, title string, genres string")
+    ratings = spark.createDataFrame([(u, m, 3.0, "train") for u, m in ((1, 1), (2, 1), (2, 1), (1, 2), (1, 3), (1, 99))],
+                                    "user_id long, movie_id long, rating double, split string")
+    vocab, rows = g.build_vocabulary(movies), ratings.join(movies, "movie_id", "left")
+    plain = sorted(map(str, g.multi_hot(rows, vocab).collect()))
+    assert sorted(map(str, g.join_flags(ratings, movies, vocab).select(*rows.columns, "flags").collect())) == plain
+    frame = g.model_frame(ratings, vocab, movies)
+    assert sorted(map(str, frame.collect())) == sorted(map(str, g.model_frame(rows, vocab).collect()))
+    assert {len(r.flags) for r in frame.collect()} == {2}
+
+
 def test_explode_genres_round_trip(spark):
     cat = spark.createDataFrame([(1, "a|b||c"), (2, None), (3, "")], "movie_id long, genres string")
     rows = g.explode_genres(cat).collect()
@@ -56,6 +69,12 @@ def test_integrity_detects_swapped_ratings(spark):
     assert result["all"] == (4, False)
 
 
+def test_integrity_adds_the_rows_up_once_for_all_checks(spark):
+    rows = spark.createDataFrame([(1, 4.0), (2, 3.0)], "user_id long, rating double")
+    read = g.column_integrity(rows, rows, ["user_id", "rating"]).inputFiles()
+    assert read and all("/unbalanced-" in file for file in read)
+
+
 def test_late_rows_match_a_scan_in_stored_order(spark, data_root):
     path = f"{data_root}/sf0.001/ratings.parquet"
     got = late_rows(with_stored_order(spark.read.parquet(path))).count()
