@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from reelscore.llm.merge_dropout import DropoutEncoder, encode_documents
 from reelscore.llm.token_counts import CountTree, count_after_edits
 from reelscore.llm.tokens import byte_pair_encoder, vocabulary_path
@@ -39,6 +41,26 @@ def test_every_place_has_its_own_dropout():
     assert 0.3 < cuts[0].count(usual) / 2000 < 0.9
 
 
+def test_texts_encoded_together_equal_each_alone():
+    encoder = DropoutEncoder(vocabulary_path("piece_bpe_32k.model"), dropout=0.3, seed=4)
+    texts = [*TEXTS, *(f"segmentation of word {n} \u0e01\u0e02 {'long' * n}" for n in range(40))]
+    ids, bounds = encoder.encode_all(texts)
+    each = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert each == [encoder.encode(text) for text in texts]
+    assert [encoder.model.decode(i) for i in each] == [text or "" for text in texts]
+
+
+def test_words_merged_together_equal_each_alone():
+    encoder = DropoutEncoder(vocabulary_path("piece_bpe_32k.model"), dropout=0.3)
+    words = ["▁segmentation", "▁a", "▁internationalisation", "▁🦉s", "x" * 50, "▁the"] * 30
+    characters = np.array([ord(c) for word in words for c in word], np.uint32)
+    ends, keys = np.cumsum([len(word) for word in words]), np.arange(len(words), dtype=np.uint64)
+    ids, counts = encoder.segment_all(characters, ends - [len(word) for word in words], ends, keys)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [encoder.segment(word, key) for word, key in zip(words, keys)]
+    assert len({tuple(part) for part in found[::6]}) > 5
+
+
 def test_edits_equal_encoding_anew(spark):
     encoder, chance = byte_pair_encoder(vocabulary_path("byte_bpe_50k.tiktoken")), random.Random(3)
     parts = ["word", " ", "  ", "\n", " don't", "12", "!", " é", "long" * 30]
