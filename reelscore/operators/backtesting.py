@@ -45,10 +45,13 @@ def _backtest_slots(rows: DataFrame, cutoffs: list[int], lam: float, name: str)
     def counts() -> list[Column]:
         return _slots(n, lambda k: F.sum(earlier(k, F.lit(1))).alias(f"n{k}"))
 
-    per_movie = materialize(rows.groupBy("movie_id").agg(
-        *counts(), *_slots(n, lambda k: F.sum(earlier(k, F.col("rating"))).alias(f"s{k}")),
-        F.min(F.struct("year", "drama")).alias("keys")), f"{name}-movie-sums")
-    totals = per_movie.agg(*[F.sum(c).alias(c) for c in per_movie.columns if c not in ("movie_id", "keys")]).first()
+    # Year and Drama flag are grouping keys, though a movie has one of each: text in an aggregate would make Spark sort all ratings.
+    of_movie = ["movie_id", "year", "drama"]
+    yearly = rows.groupBy(*of_movie, "rating_year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    per_movie = materialize(yearly.groupBy(*of_movie).agg(
+        *_slots(n, lambda k: F.sum(earlier(k, F.col("n"))).alias(f"n{k}")),
+        *_slots(n, lambda k: F.sum(earlier(k, F.col("s"))).alias(f"s{k}"))), f"{name}-movie-sums")
+    totals = per_movie.agg(*[F.sum(c).alias(c) for c in per_movie.columns if c not in of_movie]).first()
     mu = [totals[f"s{k}"] / totals[f"n{k}"] for k in range(n)]
     means = F.array(*[F.lit(m) for m in mu])
 
@@ -66,21 +69,21 @@ def _backtest_slots(rows: DataFrame, cutoffs: list[int], lam: float, name: str)
     taken = _offsets(per_user, "cells", n, lam).select("b", F.explode("cells").alias("c")).groupBy("c.year", "c.drama").agg(
         *_slots(n, lambda k: F.lit(0).alias(f"n{k}")),
         *_slots(n, lambda k: F.sum(-F.col(f"c.n{k}") * F.coalesce(F.col("b")[k], F.lit(0.0))).alias(f"s{k}")))
-    left = per_movie.join(movie, "movie_id").select("keys.*", *_slots(n, lambda k: F.col(f"n{k}")), *_slots(
+    left = per_movie.join(movie, "movie_id").select("year", "drama", *_slots(n, lambda k: F.col(f"n{k}")), *_slots(
         n, lambda k: (F.col(f"s{k}") - F.col(f"n{k}") * (F.lit(mu[k]) + F.coalesce(F.col("b")[k], F.lit(0.0)))).alias(f"s{k}")))
     year_drama = materialize(_regroup(left.unionByName(taken), ["year", "drama"], n), f"{name}-year-drama")
     year = _offsets(_regroup(year_drama, ["year"], n), "year", n, lam).toDF("_year", "b_y")
     same_year = F.col("year").eqNullSafe(F.col("_year"))
     drama = _offsets(_regroup(year_drama.join(year, same_year), ["drama"], n, "b_y"), "drama", n, lam)
 
-    # A year's own rows meet the offsets in the slot that holds everything before it.
+    # A year's own rows meet the offsets in the slot that holds everything before it, and take only that offset along.
     slot = F.array_position(F.array(*[F.lit(c) for c in cutoffs]), F.col("rating_year")).cast("int")
     tested = (rows.filter(F.col("rating_year").isin(cutoffs)).withColumn("slot", slot)
-              .join(movie.withColumnRenamed("b", "b_i"), "movie_id", "left")
-              .join(user.withColumnRenamed("b", "b_u"), "user_id", "left")
+              .join(movie, "movie_id", "left").withColumn("b_i", F.get("b", F.col("slot") - 1)).drop("movie_id", "b")
+              .join(user, "user_id", "left").withColumn("b_u", F.get("b", F.col("slot") - 1)).drop("user_id", "b")
               .join(year, same_year, "left").join(drama.withColumnRenamed("b", "b_d"), "drama", "left"))
     mean = F.get(means, F.col("slot") - 1)
-    prediction = reduce(lambda a, b: a + b, [F.get(b, F.col("slot") - 1) for b in ("b_i", "b_u", "b_y", "b_d")], mean)
+    prediction = mean + F.col("b_i") + F.col("b_u") + F.get("b_y", F.col("slot") - 1) + F.get("b_d", F.col("slot") - 1)
     trained = F.element_at(F.array(*[F.lit(totals[f"n{k}"]) for k in range(n)]), F.col("slot"))
     scored = tested.select("rating_year", "rating", "slot", mean.alias("mean"), prediction.alias("prediction"))
     error = F.when(F.col("prediction").isNotNull(), F.pow(F.col("rating") - F.col("mean"), 2))
@@ -97,8 +100,12 @@ def backtest(rows: DataFrame, lam: float, name: str = "backtest") -> DataFrame:
     the last two the same in all rows of a movie.
     Rows without a rating year are left out.  A row lacking any offset is
     unscored; ``mean_rmse`` is the error of the plain mean on the scored rows.
+
+    The rows are written first.  Every pass below then reads a plain table
+    instead of repeating the joins behind ``rows``, and Spark can split the
+    ratings of a hot movie in the joins.
     """
-    rows = rows.filter(F.col("rating_year").isNotNull())
+    rows = materialize(rows.filter(F.col("rating_year").isNotNull()), f"{name}-rows")
     years = sorted(r[0] for r in rows.select("rating_year").distinct().collect())[1:]  # calendar years: at most 9,999
     parts = [_backtest_slots(rows, years[i:i + SLOTS_PER_PASS], lam, name) for i in range(0, len(years), SLOTS_PER_PASS)]
     if not parts:

@@ -50,6 +50,30 @@ def test_backtest_does_not_depend_on_years_per_pass(spark, monkeypatch):
     assert backtesting.backtest(rows.filter("rating_year = 2001"), 1.5).count() == 0
 
 
+def test_backtest_never_sorts_ratings_to_add_them_up(spark, monkeypatch):
+    titles = spark.createDataFrame([(m, "1994", m % 2) for m in range(5)], "movie_id long, year string, drama int")
+    rows = spark.createDataFrame([(u, m, 3.0, 2001 + u % 3) for u in range(6) for m in range(5)],
+                                 "user_id long, movie_id long, rating double, rating_year int").join(titles, "movie_id", "left")
+    plans, write = {}, backtesting.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(backtesting, "materialize", noted)
+    assert backtesting.backtest(rows, 1.5).count() == 2
+    assert "SortAggregate" not in plans["backtest-movie-sums"]
+    assert "Join" not in plans["backtest-movie-sums"]  # the titles are joined to the ratings once, before
+
+
+def test_backtest_counts_rows_without_user_or_movie(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 4.0, 2001), (None, 1, 2.0, 2001), (1, None, 3.0, 2001), (1, 1, 1.0, None),
+         (1, 1, 5.0, 2002), (1, 1, 5.0, 2002), (None, 1, 1.0, 2002), (1, None, 2.0, 2002)],
+        "user_id long, movie_id long, rating double, rating_year int").selectExpr("*", "CAST(NULL AS STRING) AS year", "0 AS drama")
+    assert [tuple(r) for r in backtesting.backtest(rows, 0.0).collect()] == [(2002, 3, 4, 2, pytest.approx(1.0), pytest.approx(2.0))]
+
+
 def test_product_sums_do_not_depend_on_blocks_and_parts(spark):
     rng = np.random.default_rng(2)
     weights = rng.normal(size=(40, 23)) * (rng.random((40, 23)) < 0.4)
