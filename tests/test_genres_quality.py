@@ -75,6 +75,21 @@ def test_integrity_adds_the_rows_up_once_for_all_checks(spark):
     assert read and all("/unbalanced-" in file for file in read)
 
 
+def test_integrity_deals_rows_out_before_adding_them_up(spark, monkeypatch):
+    plans, write = [], g.materialize
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(g, "materialize", noted)
+    before = spark.createDataFrame([(1, 0.0), (1, 0.0), (None, 3.0), (2, None)], "user_id long, rating double")
+    after = spark.createDataFrame([(1, -0.0), (2, None), (1, 0.0), (None, 3.0)], "user_id long, rating double")
+    assert {r.n_diff for r in g.column_integrity(before, after, ["user_id", "rating"]).collect()} == {0}
+    added_up, dealt_out = plans[0].split("Exchange")
+    assert "Aggregate" in added_up and "Aggregate" not in dealt_out
+
+
 def test_late_rows_match_a_scan_in_stored_order(spark, data_root):
     path = f"{data_root}/sf0.001/ratings.parquet"
     got = late_rows(with_stored_order(spark.read.parquet(path))).count()
